@@ -108,3 +108,21 @@ def drop_nested_gameweek_keys(gameweeks: DataFrame, run_ts: datetime | str) -> D
 def fill_missing_stamps(df: DataFrame, run_ts: datetime | str) -> DataFrame:
     """Rows keep their extraction stamp; a NULL one becomes the run time."""
     return stamp_extraction(df, run_ts, overwrite=False)
+
+
+# Reference SQL (DuckDB) over the landing tables.
+LATEST_FINISHED_GAMEWEEK_SQL = """
+select cast(coalesce(max(case when finished then id end), 0) as bigint) as latest_gw
+from raw_static_gameweeks
+"""
+
+GAMEWEEKS_TO_LOAD_SQL = """
+select cast(g as bigint) as gw_id
+from (select coalesce(max(case when finished then id end), 0) as l from raw_static_gameweeks) b,
+     range(1, b.l + 1) t(g)
+"""
+
+FLATTEN_LIVE_STATS_SQL = """
+select gameweek_id, id as player_id, extraction_timestamp, unnest(stats)
+from raw_live_elements
+"""

@@ -165,3 +165,120 @@ class Warehouse:
     @cached_property
     def fact_weekly_stats(self) -> DataFrame:
         return fact_weekly_stats(self.stg_fact_weekly_stats, self.stg_static_players)
+
+
+# Reference SQL (DuckDB) for the staging, dimension and fact models, as a CTE
+# chain over the landing tables. Report SQL appends its own select to it.
+LOAD_BOUND_SQL = "(select coalesce(max(case when finished then id end), 0) from raw_static_gameweeks)"
+
+STAR_CTES_SQL = f"""
+with s as (
+    select * exclude (rn) from (
+        select r.*, row_number() over (
+            partition by gameweek_id, id
+            order by cast(extraction_timestamp as timestamp) desc, fetch_id desc) as rn
+        from raw_live_elements r
+        where gameweek_id between 1 and {LOAD_BOUND_SQL}
+    ) where rn = 1
+),
+stg_fact_weekly_stats as (
+    select cast(gameweek_id as bigint) as gameweek_id, cast(id as bigint) as player_id,
+        cast(stats.minutes as bigint) as minutes, cast(stats.goals_scored as bigint) as goals,
+        cast(stats.assists as bigint) as assists, cast(stats.clean_sheets as bigint) as clean_sheets,
+        cast(stats.goals_conceded as bigint) as goals_conceded, cast(stats.own_goals as bigint) as own_goals,
+        cast(stats.penalties_saved as bigint) as penalties_saved,
+        cast(stats.penalties_missed as bigint) as penalties_missed,
+        cast(stats.yellow_cards as bigint) as yellow_cards, cast(stats.red_cards as bigint) as red_cards,
+        cast(stats.saves as bigint) as saves, cast(stats.bonus as bigint) as bonus,
+        cast(stats.bps as bigint) as bps, cast(stats.total_points as bigint) as total_points,
+        cast(stats.influence as double) as influence_score,
+        cast(stats.creativity as double) as creativity_score,
+        cast(stats.threat as double) as threat_score, cast(stats.ict_index as double) as ict_score,
+        cast(stats.clearances_blocks_interceptions as bigint) as clearances_blocks_interceptions,
+        cast(stats.recoveries as bigint) as recoveries, cast(stats.tackles as bigint) as tackles,
+        cast(stats.defensive_contribution as bigint) as defensive_contribution,
+        cast(stats.expected_goals as double) as expected_goals,
+        cast(stats.expected_assists as double) as expected_assists,
+        cast(stats.expected_goal_involvements as double) as expected_goal_involvements,
+        cast(stats.expected_goals_conceded as double) as expected_goals_conceded,
+        cast(stats.in_dreamteam as boolean) as in_dreamteam,
+        cast(extraction_timestamp as timestamp) as loaded_at
+    from s
+),
+stg_static_players as (
+    select cast(id as bigint) as player_id, cast(code as bigint) as player_code, first_name, second_name,
+        web_name as player_name, cast(element_type as bigint) as position_id, cast(team as bigint) as team_id,
+        cast(team_code as bigint) as team_code, cast(region as bigint) as player_region,
+        cast(birth_date as date) as birth_date, cast(team_join_date as timestamp) as team_join_date,
+        cast(squad_number as bigint) as squad_number, cast(photo as varchar) as photo,
+        cast(corners_and_indirect_freekicks_order as bigint) as corners_indirect_fk_order,
+        corners_and_indirect_freekicks_text as corners_indirect_fk_text,
+        cast(direct_freekicks_order as bigint) as direct_fk_order, direct_freekicks_text as direct_fk_text,
+        cast(penalties_order as bigint) as penalties_order, penalties_text,
+        cast(extraction_timestamp as timestamp) as loaded_at
+    from raw_static_players
+),
+dim_team as (
+    select cast(id as bigint) as team_id, name as team_name, short_name as team_short_name,
+        cast(strength as bigint) as strength,
+        cast(strength_overall_home as bigint) as strength_overall_home,
+        cast(strength_overall_away as bigint) as strength_overall_away,
+        cast(strength_attack_home as bigint) as strength_attack_home,
+        cast(strength_attack_away as bigint) as strength_attack_away,
+        cast(strength_defence_home as bigint) as strength_defence_home,
+        cast(strength_defence_away as bigint) as strength_defence_away,
+        cast(code as bigint) as team_code, cast(pulse_id as bigint) as pulse_id,
+        cast(extraction_timestamp as timestamp) as loaded_at
+    from raw_static_teams
+),
+dim_player as (
+    select player_id, player_code, team_id, position_id, player_name, first_name, second_name,
+        player_region, birth_date, squad_number, photo, corners_indirect_fk_order,
+        corners_indirect_fk_text, direct_fk_order, direct_fk_text, penalties_order, penalties_text,
+        loaded_at
+    from stg_static_players
+),
+dim_position as (
+    select cast(id as bigint) as position_id, singular_name, singular_name_short, plural_name,
+        plural_name_short, cast(squad_min_play as bigint) as squad_min_play,
+        cast(squad_max_play as bigint) as squad_max_play,
+        cast(extraction_timestamp as timestamp) as loaded_at
+    from raw_static_positions
+),
+dim_gameweek as (
+    select cast(id as bigint) as gameweek_id, name as gameweek_name,
+        cast(deadline_time as timestamp) as deadline_time,
+        cast(deadline_time_epoch as bigint) as deadline_time_epoch,
+        cast(extraction_timestamp as timestamp) as loaded_at
+    from raw_static_gameweeks
+),
+fact_fixtures as (
+    select cast(id as bigint) as fixture_id, cast(event as bigint) as gameweek_id,
+        cast(team_h as bigint) as home_team_id, cast(team_a as bigint) as away_team_id,
+        cast(kickoff_time as timestamp) as kickoff_ts, cast(team_h_score as bigint) as home_score,
+        cast(team_a_score as bigint) as away_score, cast(team_h_difficulty as bigint) as home_difficulty,
+        cast(team_a_difficulty as bigint) as away_difficulty, cast(finished as boolean) as is_finished,
+        cast(extraction_timestamp as timestamp) as loaded_at
+    from raw_fixtures
+),
+fact_weekly_stats as (
+    select ws.gameweek_id, ws.player_id, p.team_id, p.position_id, ws.minutes, ws.goals, ws.assists,
+        ws.clean_sheets, ws.goals_conceded, ws.own_goals, ws.penalties_saved, ws.penalties_missed,
+        ws.yellow_cards, ws.red_cards, ws.saves, ws.bonus, ws.bps, ws.expected_goals as xg,
+        ws.expected_assists as xa, ws.expected_goal_involvements as xgi,
+        ws.expected_goals_conceded as xgc, ws.influence_score, ws.creativity_score, ws.threat_score,
+        ws.clearances_blocks_interceptions, ws.recoveries, ws.tackles, ws.defensive_contribution,
+        ws.total_points, ws.in_dreamteam, p.corners_indirect_fk_order, p.corners_indirect_fk_text,
+        p.direct_fk_order, p.direct_fk_text, p.penalties_order, p.penalties_text, ws.loaded_at
+    from stg_fact_weekly_stats ws left join stg_static_players p on ws.player_id = p.player_id
+)
+"""
+
+STG_STATIC_PLAYERS_SQL = STAR_CTES_SQL + "select * from stg_static_players"
+STG_FACT_WEEKLY_STATS_SQL = STAR_CTES_SQL + "select * from stg_fact_weekly_stats"
+DIM_TEAM_SQL = STAR_CTES_SQL + "select * from dim_team"
+DIM_PLAYER_SQL = STAR_CTES_SQL + "select * from dim_player"
+DIM_POSITION_SQL = STAR_CTES_SQL + "select * from dim_position"
+DIM_GAMEWEEK_SQL = STAR_CTES_SQL + "select * from dim_gameweek"
+FACT_FIXTURES_SQL = STAR_CTES_SQL + "select * from fact_fixtures"
+FACT_WEEKLY_STATS_SQL = STAR_CTES_SQL + "select * from fact_weekly_stats"
