@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelake.plans import marts_matches, marts_players, marts_teams, ingest
+from leaguelake.plans import fixture_reports, ingest, marts_matches, marts_players, marts_teams, player_reports
 from leaguelake.plans.star import Warehouse
 from leaguelake.session import use_utc
 from leaguelake.sources.raw import RawTables
@@ -151,3 +151,73 @@ def mart_team_top_key_player(spark: SparkSession, root: str) -> DataFrame:
 def team_category_leaders(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return marts_teams.team_category_leaders(wh.fact_weekly_stats, wh.dim_player, wh.dim_team, wh.dim_position)
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return fixture_reports.head_to_head(_wh(spark, root).fact_fixtures)
+
+
+def team_form_last5(spark: SparkSession, root: str) -> DataFrame:
+    return fixture_reports.team_form_last5(_wh(spark, root).fact_fixtures)
+
+
+def blank_and_double_gameweeks(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return fixture_reports.blank_and_double_gameweeks(wh.fact_fixtures, wh.dim_team, wh.dim_gameweek)
+
+
+def fixture_difficulty_outlook(spark: SparkSession, root: str) -> DataFrame:
+    return fixture_reports.fixture_difficulty_outlook(_wh(spark, root).fact_fixtures)
+
+
+def clean_sheet_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return fixture_reports.clean_sheet_streaks(_wh(spark, root).fact_fixtures)
+
+
+def team_rest_days(spark: SparkSession, root: str) -> DataFrame:
+    return fixture_reports.team_rest_days(_wh(spark, root).fact_fixtures)
+
+
+def player_availability_by_team(spark: SparkSession, root: str) -> DataFrame:
+    return player_reports.player_availability_by_team(RawTables(spark, root).players)
+
+
+def player_rolling_form(spark: SparkSession, root: str) -> DataFrame:
+    return player_reports.player_rolling_form(_wh(spark, root).stg_fact_weekly_stats)
+
+
+def player_points_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return player_reports.player_points_consistency(_wh(spark, root).stg_fact_weekly_stats)
+
+
+def value_for_money(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return player_reports.value_for_money(wh.stg_fact_weekly_stats, wh.raw_players)
+
+
+def position_totals_rollup(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return player_reports.position_totals_rollup(wh.stg_fact_weekly_stats, wh.raw_players)
+
+
+def points_histogram_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    return player_reports.points_histogram_by_gameweek(_wh(spark, root).stg_fact_weekly_stats)
+
+
+def approx_distinct_players_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    return player_reports.approx_distinct_players_by_gameweek(RawTables(spark, root).live)
+
+
+def approx_points_quantiles_by_position(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return player_reports.approx_points_quantiles_by_position(wh.stg_fact_weekly_stats, wh.raw_players)
+
+
+def stratified_sample_player_weeks(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return player_reports.stratified_sample_player_weeks(wh.stg_fact_weekly_stats, wh.raw_players)
+
+
+def dream_team_points(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return player_reports.dream_team_points(wh.stg_fact_weekly_stats, wh.raw_players, wh.raw_positions)
