@@ -126,3 +126,15 @@ FLATTEN_LIVE_STATS_SQL = """
 select gameweek_id, id as player_id, extraction_timestamp, unnest(stats)
 from raw_live_elements
 """
+
+# For the registered runs of the stamping transforms (run time 2026-04-05 12:00 UTC).
+DROP_NESTED_GAMEWEEK_KEYS_SQL = """
+select * exclude (overrides, chip_plays, extraction_timestamp),
+    '2026-04-05T12:00:00.000000' as extraction_timestamp
+from raw_static_gameweeks
+"""
+
+FILL_MISSING_STAMPS_SQL = """
+select id, coalesce(extraction_timestamp, '2026-04-05T12:00:00.000000') as extraction_timestamp
+from raw_static_players
+"""

@@ -6,11 +6,15 @@ returns the model's DataFrame, built lazily from the raw Parquet files.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leaguelake.plans import fixture_reports, ingest, marts_matches, marts_players, marts_teams, player_reports
+from leaguelake.plans import fixture_reports, ingest, marts_matches, marts_players, marts_teams, jobs, player_reports, quality
 from leaguelake.plans.star import Warehouse
-from leaguelake.session import use_utc
+from leaguelake.session import fresh_path, use_utc
+from leaguelake.sources import sinks
 from leaguelake.sources.raw import RawTables
 
 
@@ -221,3 +225,79 @@ def stratified_sample_player_weeks(spark: SparkSession, root: str) -> DataFrame:
 def dream_team_points(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return player_reports.dream_team_points(wh.stg_fact_weekly_stats, wh.raw_players, wh.raw_positions)
+
+
+def fetch_health_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return quality.fetch_health_by_gameweek(raw.fetch_log, raw.live)
+
+
+def stats_corrections_audit(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return quality.stats_corrections_audit(RawTables(spark, root).live)
+
+
+def raw_cast_audit(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    raw = RawTables(spark, root)
+    return quality.raw_cast_audit({name: getattr(raw, name) for name in quality.cast_checks()})
+
+
+# Run time and check time of the registered load jobs: midday after the
+# snapshot the landing tables were taken from.
+DEFAULT_RUN_TS = datetime(2026, 4, 5, 12, 0, 0)
+# Minimum strength of the teams the guarded overwrite keeps.
+DEFAULT_MIN_STRENGTH = 4
+# Gameweeks the incremental loader reloads after seeding the rest.
+DEFAULT_RELOAD_GAMEWEEKS = (1, 2, 3)
+
+
+def drop_nested_gameweek_keys(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.drop_nested_gameweek_keys(RawTables(spark, root).gameweeks, DEFAULT_RUN_TS)
+
+
+def fill_missing_stamps(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.fill_missing_stamps(RawTables(spark, root).players, DEFAULT_RUN_TS).select(
+        "id", "extraction_timestamp"
+    )
+
+
+def refresh_raw(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.refresh_raw(spark, root, fresh_path(spark, "raw"), DEFAULT_RUN_TS)
+
+
+def materialize_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    raw_root = fresh_path(spark, "raw")
+    jobs.refresh_raw(spark, root, raw_root, DEFAULT_RUN_TS)
+    return jobs.materialize_warehouse(spark, raw_root, fresh_path(spark, "warehouse"))
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.source_freshness(spark, root, DEFAULT_RUN_TS)
+
+
+def ndjson_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.ndjson_roundtrip(RawTables(spark, root).teams, fresh_path(spark, "teams-json"))
+
+
+def overwrite_table_guarded(spark: SparkSession, root: str) -> DataFrame:
+    teams = RawTables(spark, root).teams.select("id", "name", "strength")
+    new = teams.where(F.col("strength") >= DEFAULT_MIN_STRENGTH)
+    return jobs.overwrite_guarded(teams, new, fresh_path(spark, "teams-guarded"))
+
+
+def load_gameweeks_incremental(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    raw = RawTables(spark, root)
+    rows = jobs.weekly_rows(raw.live, raw.gameweeks)
+    target = fresh_path(spark, "weekly-by-gameweek")
+    reload = [int(g) for g in DEFAULT_RELOAD_GAMEWEEKS]
+    sinks.load_partitions(rows.where(~F.col("gameweek_id").isin(reload)), target)
+    for _ in range(2):
+        jobs.load_gameweeks_incremental(rows, target, reload)
+    return jobs.read_incremental(spark, target)
+
+
+def live_rows_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    base = fresh_path(spark, "live-quarantine")
+    return jobs.quarantine_live_rows(spark, root, f"{base}/quarantine", f"{base}/passing")
