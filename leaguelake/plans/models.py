@@ -15,7 +15,8 @@ from leaguelake.plans import fixture_reports, ingest, marts_matches, marts_playe
 from leaguelake.plans.star import Warehouse
 from leaguelake.session import fresh_path, use_utc
 from leaguelake.sources import sinks
-from leaguelake.sources.raw import RawTables
+from leaguelake.sources.raw import RawTables, table_path
+from leaguelake.streaming import live
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -301,3 +302,31 @@ def load_gameweeks_incremental(spark: SparkSession, root: str) -> DataFrame:
 def live_rows_quarantine(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_path(spark, "live-quarantine")
     return jobs.quarantine_live_rows(spark, root, f"{base}/quarantine", f"{base}/passing")
+
+
+def live_stats_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    base = fresh_path(spark, "weekly-upsert")
+    return live.live_stats_upsert(spark, table_path(root, "raw_live_elements"), f"{base}/table", f"{base}/checkpoint")
+
+
+def live_gameweek_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    base = fresh_path(spark, "live-leaderboard")
+    return live.live_gameweek_leaderboard(
+        spark, table_path(root, "raw_live_elements"), RawTables(spark, root).gameweeks, f"{base}/table",
+        f"{base}/checkpoint",
+    )
+
+
+def live_rows_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    base = fresh_path(spark, "live-per-hour")
+    return live.live_rows_per_hour(spark, table_path(root, "raw_live_elements"), f"{base}/partials",
+                                   f"{base}/checkpoint")
+
+
+def fetch_sessions(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    base = fresh_path(spark, "fetch-sessions")
+    return live.fetch_sessions(spark, table_path(root, "fetch_log"), f"{base}/landed", f"{base}/checkpoint")
