@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelake.plans import fixture_reports, ingest, marts_matches, marts_players, marts_teams, jobs, player_reports, quality
+from leaguelake.plans import fixture_reports, ingest, marts_matches, marts_players, marts_teams, jobs, player_reports, quality, ratings
 from leaguelake.plans.star import Warehouse
 from leaguelake.session import fresh_path, use_utc
 from leaguelake.sources import sinks
@@ -330,3 +330,36 @@ def fetch_sessions(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = fresh_path(spark, "fetch-sessions")
     return live.fetch_sessions(spark, table_path(root, "fetch_log"), f"{base}/landed", f"{base}/checkpoint")
+
+
+def _leagues(wh: Warehouse) -> DataFrame:
+    return ratings.league_membership(wh.fact_fixtures, wh.dim_team)
+
+
+def league_membership(spark: SparkSession, root: str) -> DataFrame:
+    return _leagues(_wh(spark, root))
+
+
+def standings_by_gameweek(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ratings.standings_by_gameweek(wh.fact_fixtures, _leagues(wh))
+
+
+def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ratings.elo_ratings(wh.fact_fixtures, _leagues(wh))
+
+
+def massey_ratings(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ratings.massey_ratings(wh.fact_fixtures, _leagues(wh))
+
+
+def team_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ratings.team_pagerank(wh.fact_fixtures, _leagues(wh))
+
+
+def poisson_team_strength(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return ratings.poisson_team_strength(wh.fact_fixtures, _leagues(wh))
