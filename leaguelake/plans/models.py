@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelake.plans import fixture_reports, ingest, marts_matches, marts_players, marts_teams, jobs, player_reports, quality, ratings
+from leaguelake.plans import fixture_reports, forecasts, ingest, marts_matches, marts_players, marts_teams, jobs, player_reports, quality, ratings
 from leaguelake.plans.star import Warehouse
 from leaguelake.session import fresh_path, use_utc
 from leaguelake.sources import sinks
@@ -363,3 +363,23 @@ def team_pagerank(spark: SparkSession, root: str) -> DataFrame:
 def poisson_team_strength(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return ratings.poisson_team_strength(wh.fact_fixtures, _leagues(wh))
+
+
+def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return forecasts.match_outcome_model(wh.fact_fixtures, wh.dim_team)
+
+
+def player_points_forecast(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return forecasts.player_points_forecast(wh.stg_fact_weekly_stats, wh.raw_gameweeks, wh.raw_players)
+
+
+def player_role_clusters(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return forecasts.player_role_clusters(wh.stg_fact_weekly_stats, wh.raw_players)
+
+
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return forecasts.similar_players(wh.stg_fact_weekly_stats, wh.raw_players)
