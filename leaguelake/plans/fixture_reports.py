@@ -126,7 +126,7 @@ def team_rest_days(fx: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landing tables.
+# Expected-result SQL (DuckDB) over the landing tables.
 def _sql(body: str) -> str:
     from leaguelake.plans.star import STAR_CTES_SQL
 

@@ -110,7 +110,7 @@ def fill_missing_stamps(df: DataFrame, run_ts: datetime | str) -> DataFrame:
     return stamp_extraction(df, run_ts, overwrite=False)
 
 
-# Reference SQL (DuckDB) over the landing tables.
+# Expected-result SQL (DuckDB) over the landing tables.
 LATEST_FINISHED_GAMEWEEK_SQL = """
 select cast(coalesce(max(case when finished then id end), 0) as bigint) as latest_gw
 from raw_static_gameweeks

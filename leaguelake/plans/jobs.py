@@ -178,7 +178,7 @@ def source_freshness(spark: SparkSession, landing_root: str, as_of: datetime | s
     return quality.source_freshness(stamps, as_of)
 
 
-# Reference SQL (DuckDB) over the landing tables, for the registered runs of
+# Expected-result SQL (DuckDB) over the landing tables, for the registered runs of
 # these jobs (run and check time 2026-04-05 12:00 UTC, minimum strength 4).
 def _weekly_sql(body: str) -> str:
     from leaguelake.plans.star import STAR_CTES_SQL

@@ -202,7 +202,7 @@ def source_freshness(stamps: dict[str, DataFrame], as_of: datetime | str, warn_h
     return out.withColumn("age_seconds", secs.cast("long")).withColumn("status", status)
 
 
-# Reference SQL (DuckDB) over the landing tables.
+# Expected-result SQL (DuckDB) over the landing tables.
 FETCH_HEALTH_BY_GAMEWEEK_SQL = """
 with a as (
     select gameweek_id, count(*) as attempts,

@@ -221,7 +221,7 @@ def poisson_team_strength(fx: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the landing tables: components by recursive reachability.
+# Expected-result SQL (DuckDB) over the landing tables: components by recursive reachability.
 _LEAGUES_SQL = """
 with recursive e as (
     select team_h as a, team_a as b from raw_fixtures union select team_a, team_h from raw_fixtures

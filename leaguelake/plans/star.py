@@ -167,7 +167,7 @@ class Warehouse:
         return fact_weekly_stats(self.stg_fact_weekly_stats, self.stg_static_players)
 
 
-# Reference SQL (DuckDB) for the staging, dimension and fact models, as a CTE
+# Expected-result SQL (DuckDB) for the staging, dimension and fact models, as a CTE
 # chain over the landing tables. Report SQL appends its own select to it.
 LOAD_BOUND_SQL = "(select coalesce(max(case when finished then id end), 0) from raw_static_gameweeks)"
 

@@ -198,7 +198,7 @@ def fetch_sessions(spark: SparkSession, fetch_log_path: str, landed: str, checkp
     )
 
 
-# Reference SQL (DuckDB) for the final tables, over the whole landing tables.
+# Expected-result SQL (DuckDB) for the final tables, over the whole landing tables.
 _NEWEST_SQL = """
 select * exclude (rn) from (
     select r.*, row_number() over (partition by gameweek_id, id
