@@ -4,6 +4,11 @@ A grouped ``max_by`` keeps the row whose ordering struct is largest. It runs as
 a partial aggregate before the shuffle on the key, so repeated fetches of one
 key that sit in the same input partition collapse map-side, and no global
 sort or window over the whole table is needed.
+
+With ``per_column`` every column gets its own ``max_by``: columns a later step
+never reads then drop out of the aggregate, and their fields out of the
+Parquet scan, so a report that needs three stats reads and shuffles three.
+Per-column picks agree because rows tied on the whole ordering are copies.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ def latest_per_key(
     keys: Sequence[str],
     order: Sequence[Column],
     oldest: bool = False,
+    per_column: bool = False,
 ) -> DataFrame:
     """Keep, per ``keys``, the row with the largest (or smallest) ``order``.
 
@@ -29,6 +35,8 @@ def latest_per_key(
     pick = F.min_by if oldest else F.max_by
     row = F.struct(*[F.col(c) for c in others])
     rank = F.struct(*order)
+    if per_column:
+        return df.groupBy(*keys).agg(*[pick(F.col(c), rank).alias(c) for c in others])
     return (
         df.groupBy(*keys)
         .agg(pick(row, rank).alias("_row"))

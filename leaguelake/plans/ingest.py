@@ -70,6 +70,27 @@ def weekly_stats(live: DataFrame, gameweeks: DataFrame) -> DataFrame:
     return newest_fetch(in_load_range(live, gameweeks))
 
 
+def newest_flat_stats(live: DataFrame, gameweeks: DataFrame) -> DataFrame:
+    """Flattened weekly stats of the load range, newest fetch per gameweek and player.
+
+    The same rows as ``flatten_live_stats(weekly_stats(...))``, but flattened
+    before the newest-fetch aggregation, one pick per column, so that only the
+    stats a report reads are scanned and shuffled.
+    """
+    rows = in_load_range(live, gameweeks)
+    fields = [f.name for f in rows.schema["stats"].dataType.fields if f.name not in LIVE_KEYS]
+    flat = rows.select(
+        "gameweek_id", "id", "fetch_id", "extraction_timestamp",
+        *[F.col(f"stats.{name}").alias(name) for name in fields],
+    )
+    newest = latest_per_key(
+        flat, ["gameweek_id", "id"], [utc_timestamp("extraction_timestamp"), F.col("fetch_id")], per_column=True
+    )
+    return newest.select(
+        "gameweek_id", F.col("id").alias("player_id"), "extraction_timestamp", *fields
+    )
+
+
 def flatten_live_stats(live: DataFrame) -> DataFrame:
     """One flat row per live row: keys, stamp, then every stats field as landed.
 

@@ -9,6 +9,7 @@ small report or the table it wrote, read back.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ REPORT_SCHEMA = StructType([
     StructField("status", StringType()),
 ])
 MODEL_REPORT_SCHEMA = StructType([StructField("model", StringType()), StructField("row_count", LongType())])
+# Independent table writes submitted together from the driver.
+DEFAULT_CONCURRENT_WRITES = 4
 
 
 def raw_builders(raw: RawTables, run_ts: datetime | str) -> dict[str, Callable[[], DataFrame]]:
@@ -51,16 +54,29 @@ def refresh_raw(spark: SparkSession, landing_root: str, target_root: str, run_ts
     """
     use_utc(spark)
     raw = RawTables(spark, landing_root)
-    rows = []
-    for name, build in raw_builders(raw, run_ts).items():
+
+    def load(name: str, build: Callable[[], DataFrame]) -> tuple:
         try:
             res = sinks.overwrite_table(build(), f"{target_root}/{name}")
         except Exception as exc:
             res = sinks.WriteResult("failed", None, None, str(exc)[:500])
-        rows.append((name, res.rows_written, res.status))
+        return name, res.rows_written, res.status
+
+    rows = _run_concurrently(load, raw_builders(raw, run_ts).items())
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def _run_concurrently(task, items, workers: int = DEFAULT_CONCURRENT_WRITES) -> list:
+    """Run independent Spark jobs from a few driver threads, results in input order.
+
+    Each table is its own Spark job; submitting them together lets small
+    tables share the cluster instead of queueing behind one another.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(lambda kv: task(*kv), items))
+
+
 def read_raw_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
     return {name: sinks.read_current(spark, f"{raw_root}/{name}") for name in RAW_TABLES}
 
@@ -111,10 +127,12 @@ def materialize_warehouse(spark: SparkSession, raw_root: str, target_root: str)
         _raise_on_failure(model, res)
         saved[model] = sinks.read_current(spark, f"{target_root}/{model}")
         report.append((model, res.rows_written))
-    for model, build in mart_builders(saved, wh.stg_fact_weekly_stats).items():
+    def save(model: str, build: Callable[[], DataFrame]) -> tuple:
         res = sinks.overwrite_table(build(), f"{target_root}/{model}", skip_empty=False)
         _raise_on_failure(model, res)
-        report.append((model, res.rows_written))
+        return model, res.rows_written
+
+    report += _run_concurrently(save, mart_builders(saved, wh.stg_fact_weekly_stats).items())
     return spark.createDataFrame(report, MODEL_REPORT_SCHEMA)
 
 

@@ -104,7 +104,7 @@ class Warehouse:
     @classmethod
     def from_landing(cls, spark: SparkSession, root: str) -> "Warehouse":
         raw = RawTables(spark, root)
-        weekly = ingest.flatten_live_stats(ingest.weekly_stats(raw.live, raw.gameweeks))
+        weekly = ingest.newest_flat_stats(raw.live, raw.gameweeks)
         return cls(raw.teams, raw.players, raw.positions, raw.gameweeks, raw.fixtures, weekly)
 
     @classmethod
