@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from leaguelake.functions.columns import flag, is_false, is_true
 from leaguelake.operators.matches import result_points, team_match_rows
+from leaguelake.plans.ingest import latest_gw_value
 
 MICROS_PER_HOUR = 3_600_000_000
+# Sort key that puts matches without a kickoff after every scheduled one.
+LAST_MICROS = 2**63 - 1
 
 
 def head_to_head(fx: DataFrame) -> DataFrame:
@@ -126,6 +129,45 @@ def team_rest_days(fx: DataFrame) -> DataFrame:
     )
 
 
+def fixture_ticker(fx: DataFrame, team: DataFrame, gameweeks: DataFrame, horizon: int = 5) -> DataFrame:
+    """The fantasy planning grid: each listed team by each of the next ``horizon`` gameweeks.
+
+    The gameweeks are those after the latest finished one that exist in the
+    gameweek list. Per cell: how many unplayed matches the team has there (0 is
+    a blank, 2 or more a double), the opponents' short names with venue in
+    kickoff order, and the summed difficulty (NULL on a blank). The grid is
+    generated per team row, so no cross join is planned.
+    """
+    latest = latest_gw_value(gameweeks)
+    listed_gws = gameweeks.select(F.col("id").alias("gameweek_id"))
+    grid = team.select(
+        "team_id", F.explode(F.sequence(latest + F.lit(1), latest + F.lit(horizon))).alias("gameweek_id")
+    ).join(listed_gws, "gameweek_id", "left_semi")
+    rows = team_match_rows(fx.where(is_false("is_finished") & F.col("gameweek_id").isNotNull()))
+    names = team.select(F.col("team_id").alias("opponent_team_id"), F.col("team_short_name").alias("opponent"))
+    labelled = rows.join(names, "opponent_team_id", "left").select(
+        "team_id", "gameweek_id", "difficulty",
+        F.struct(
+            F.coalesce(F.unix_micros("kickoff_ts"), F.lit(LAST_MICROS)).alias("at"),
+            F.col("fixture_id"),
+            F.concat(
+                F.coalesce(F.col("opponent"), F.col("opponent_team_id").cast("string")),
+                F.when(F.col("is_home"), F.lit(" (H)")).otherwise(F.lit(" (A)")),
+            ).alias("label"),
+        ).alias("m"),
+    )
+    cells = labelled.groupBy("team_id", "gameweek_id").agg(
+        F.count(F.lit(1)).alias("fixtures"),
+        F.concat_ws(", ", F.transform(F.sort_array(F.collect_list("m")), lambda m: m["label"])).alias("opponents"),
+        F.sum("difficulty").alias("difficulty"),
+    )
+    return grid.join(cells, ["team_id", "gameweek_id"], "left").select(
+        "team_id", F.col("gameweek_id").cast("long").alias("gameweek_id"),
+        F.coalesce("fixtures", F.lit(0)).cast("long").alias("fixtures"), "opponents",
+        F.col("difficulty").cast("long").alias("difficulty"),
+    )
+
+
 # Expected-result SQL (DuckDB) over the landing tables.
 def _sql(body: str) -> str:
     from leaguelake.plans.star import STAR_CTES_SQL
@@ -215,3 +257,28 @@ select team_id, fixture_id, kickoff_ts,
         order by kickoff_ts, fixture_id))) / 3600000000) as bigint) as rest_hours
 from sides where kickoff_ts is not null
 """)
+
+FIXTURE_TICKER_SQL = _sql("""
+, lg as (select coalesce(max(case when finished then id end), 0) as l from raw_static_gameweeks),
+grid as (
+    select t.team_id, g.id as gameweek_id
+    from dim_team t, raw_static_gameweeks g, lg where g.id between lg.l + 1 and lg.l + 5
+),
+sides as (
+    select fixture_id, gameweek_id, kickoff_ts, home_team_id as team_id, away_team_id as opp, ' (H)' as venue,
+        home_difficulty as difficulty from fact_fixtures where is_finished = false and gameweek_id is not null
+    union all
+    select fixture_id, gameweek_id, kickoff_ts, away_team_id, home_team_id, ' (A)', away_difficulty
+    from fact_fixtures where is_finished = false and gameweek_id is not null
+),
+cells as (
+    select s.team_id, s.gameweek_id, count(*) as fixtures, sum(s.difficulty) as difficulty,
+        string_agg(coalesce(o.team_short_name, cast(s.opp as varchar)) || s.venue, ', '
+                   order by s.kickoff_ts asc nulls last, s.fixture_id) as opponents
+    from sides s left join dim_team o on o.team_id = s.opp
+    group by s.team_id, s.gameweek_id
+)
+select g.team_id, cast(g.gameweek_id as bigint) as gameweek_id, cast(coalesce(c.fixtures, 0) as bigint) as fixtures,
+    c.opponents, cast(c.difficulty as bigint) as difficulty
+from grid g left join cells c on g.team_id = c.team_id and g.gameweek_id = c.gameweek_id
+""")

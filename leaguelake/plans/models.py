@@ -175,6 +175,15 @@ def fixture_difficulty_outlook(spark: SparkSession, root: str) -> DataFrame:
     return fixture_reports.fixture_difficulty_outlook(_wh(spark, root).fact_fixtures)
 
 
+def fixture_ticker(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return fixture_reports.fixture_ticker(wh.fact_fixtures, wh.dim_team, wh.raw_gameweeks)
+
+
+def captaincy_return(spark: SparkSession, root: str) -> DataFrame:
+    return player_reports.captaincy_return(_wh(spark, root).stg_fact_weekly_stats)
+
+
 def clean_sheet_streaks(spark: SparkSession, root: str) -> DataFrame:
     return fixture_reports.clean_sheet_streaks(_wh(spark, root).fact_fixtures)
 

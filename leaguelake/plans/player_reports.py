@@ -204,6 +204,30 @@ def dream_team_points(ws: DataFrame, players: DataFrame, positions: DataFrame) -
     )
 
 
+def captaincy_return(ws: DataFrame) -> DataFrame:
+    """Per gameweek, the best captain pick in hindsight against the field.
+
+    The top scorer of the gameweek (ties to the smaller player id), the points
+    a captain choice of them returned (doubled), how many players played and
+    their mean points. One aggregation per gameweek: the pick is a ``max_by``
+    that merges map-side, so the hot gameweek costs one small buffer per task.
+    """
+    scored = ws.where(F.col("total_points").isNotNull())
+    best = F.max_by(
+        F.struct("player_id", "total_points"), F.struct(F.col("total_points"), -F.col("player_id"))
+    )
+    played = F.col("minutes") > 0
+    return scored.groupBy("gameweek_id").agg(
+        best.alias("best"),
+        F.count(F.when(played, F.lit(1))).alias("played"),
+        F.avg(F.when(played, F.col("total_points"))).alias("mean_points_played"),
+    ).select(
+        "gameweek_id", F.col("best.player_id").alias("player_id"), F.col("best.total_points").alias("total_points"),
+        (F.col("best.total_points") * 2).cast("long").alias("captain_points"),
+        F.col("played").cast("long").alias("played"), "mean_points_played",
+    )
+
+
 # Expected-result SQL (DuckDB) over the landing tables.
 def _sql(body: str) -> str:
     from leaguelake.plans.star import STAR_CTES_SQL
@@ -263,3 +287,18 @@ select gameweek_id,
     cast(count(*) as bigint) as players
 from stg_fact_weekly_stats group by 1, 2
 """)
+
+CAPTAINCY_RETURN_SQL = _sql("""
+, r as (
+    select *, row_number() over (partition by gameweek_id order by total_points desc, player_id) as rn
+    from stg_fact_weekly_stats where total_points is not null
+),
+f as (
+    select gameweek_id, count(*) filter (where minutes > 0) as played,
+        avg(case when minutes > 0 then total_points end) as mean_points_played
+    from stg_fact_weekly_stats where total_points is not null group by gameweek_id
+)
+select r.gameweek_id, r.player_id, r.total_points, cast(r.total_points * 2 as bigint) as captain_points,
+    cast(f.played as bigint) as played, f.mean_points_played
+from r join f on r.gameweek_id = f.gameweek_id where r.rn = 1
+""")
