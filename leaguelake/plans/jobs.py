@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -179,9 +180,14 @@ def read_incremental(spark: SparkSession, target: str) -> DataFrame:
 def quarantine_live_rows(spark: SparkSession, landing_root: str, quarantine_path: str, passing_path: str) -> DataFrame:
     """Write the quarantined live rows and the passing rows; return the quarantine."""
     raw = RawTables(spark, landing_root)
-    bad, good = quality.live_rows_quarantine(raw.live, raw.players, raw.gameweeks)
-    bad.write.mode("errorifexists").parquet(quarantine_path)
-    good.write.mode("errorifexists").parquet(passing_path)
+    # Both outputs come from one pass of the checks, kept for the two writes.
+    checked = quality.check_live_rows(raw.live, raw.players, raw.gameweeks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad, good = quality.split_checked(checked, raw.live.columns)
+        bad.write.mode("errorifexists").parquet(quarantine_path)
+        good.write.mode("errorifexists").parquet(passing_path)
+    finally:
+        checked.unpersist()
     return spark.read.parquet(quarantine_path)
 
 

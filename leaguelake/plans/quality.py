@@ -141,13 +141,12 @@ def _bad_value(live: DataFrame):
     return bad
 
 
-def live_rows_quarantine(live: DataFrame, players: DataFrame, gameweeks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed live rows into (quarantined, passing).
+def check_live_rows(live: DataFrame, players: DataFrame, gameweeks: DataFrame) -> DataFrame:
+    """Distinct landed live rows with their copy count and first failing check.
 
-    Quarantined rows carry the first failing reason: null_stats (every copy),
-    duplicate (all copies of an identical row but one), unknown_player,
-    unknown_gameweek, bad_value. Identical rows are grouped once, so each
-    distinct row is checked once and copies come back by exploding a count.
+    Identical rows are grouped once, so each distinct row is checked once.
+    ``_reason`` is unknown_player, unknown_gameweek or bad_value, or NULL
+    when the row passes; rows without stats are told apart by ``stats``.
     """
     cols = live.columns
     grouped = live.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -162,7 +161,15 @@ def live_rows_quarantine(live: DataFrame, players: DataFrame, gameweeks: DataFra
         .when(F.col("_known_gw").isNull(), F.lit("unknown_gameweek"))
         .when(_bad_value(live), F.lit("bad_value"))
     )
-    checked = checked.withColumn("_reason", F.when(F.col("stats").isNotNull(), reason))
+    return checked.select(*cols, "_copies", F.when(F.col("stats").isNotNull(), reason).alias("_reason"))
+
+
+def split_checked(checked: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(quarantined, passing) from checked rows; copies come back by exploding a count.
+
+    Quarantined rows carry one reason each: null_stats (every copy), duplicate
+    (all copies of an identical row but one), or the row's failing check.
+    """
     null_stats = F.col("stats").isNull()
     reasons = F.when(null_stats, F.array_repeat(F.lit("null_stats"), F.col("_copies").cast("int"))).otherwise(
         F.concat(
@@ -175,6 +182,11 @@ def live_rows_quarantine(live: DataFrame, players: DataFrame, gameweeks: DataFra
     return quarantined, passing
 
 
+def live_rows_quarantine(live: DataFrame, players: DataFrame, gameweeks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split landed live rows into (quarantined, passing), one reason per quarantined row."""
+    return split_checked(check_live_rows(live, players, gameweeks), live.columns)
+
+
 def source_freshness(stamps: dict[str, DataFrame], as_of: datetime | str, warn_hours: int = WARN_HOURS,
                      error_hours: int = ERROR_HOURS) -> DataFrame:
     """Age of each table's newest extraction stamp, graded pass, warn or error.
