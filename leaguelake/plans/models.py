@@ -40,6 +40,22 @@ def stg_static_players(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).stg_static_players
 
 
+def stg_static_teams(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).stg_static_teams
+
+
+def stg_static_positions(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).stg_static_positions
+
+
+def stg_static_gameweeks(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).stg_static_gameweeks
+
+
+def stg_fact_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).stg_fact_fixtures
+
+
 def stg_fact_weekly_stats(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).stg_fact_weekly_stats
 

@@ -276,6 +276,11 @@ fact_weekly_stats as (
 
 STG_STATIC_PLAYERS_SQL = STAR_CTES_SQL + "select * from stg_static_players"
 STG_FACT_WEEKLY_STATS_SQL = STAR_CTES_SQL + "select * from stg_fact_weekly_stats"
+# The other staged views carry exactly the columns of the model built on them.
+STG_STATIC_TEAMS_SQL = STAR_CTES_SQL + "select * from dim_team"
+STG_STATIC_POSITIONS_SQL = STAR_CTES_SQL + "select * from dim_position"
+STG_STATIC_GAMEWEEKS_SQL = STAR_CTES_SQL + "select * from dim_gameweek"
+STG_FACT_FIXTURES_SQL = STAR_CTES_SQL + "select * from fact_fixtures"
 DIM_TEAM_SQL = STAR_CTES_SQL + "select * from dim_team"
 DIM_PLAYER_SQL = STAR_CTES_SQL + "select * from dim_player"
 DIM_POSITION_SQL = STAR_CTES_SQL + "select * from dim_position"
