@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelake.functions.columns import stamp_text, utc_timestamp
@@ -17,6 +17,11 @@ from leaguelake.operators.latest import latest_per_key
 
 # Keys of a flattened live row; they win over any same-named stats field.
 LIVE_KEYS = ("gameweek_id", "player_id", "extraction_timestamp")
+# Exact decimal wide enough for microseconds times 2**64 plus a shifted fetch id.
+ORDER_KEY_TYPE = "decimal(38,0)"
+# Stand-in for a missing stamp: below every real one, and small enough that
+# the encoded key stays within 38 digits.
+NO_STAMP_MICROS = -(2**62)
 # Nested gameweek keys that are not loaded.
 NESTED_GAMEWEEK_KEYS = ("overrides", "chip_plays", "h2h_matches")
 
@@ -70,6 +75,19 @@ def weekly_stats(live: DataFrame, gameweeks: DataFrame) -> DataFrame:
     return newest_fetch(in_load_range(live, gameweeks))
 
 
+def newest_order_key(ts: Column, fetch_id: Column) -> Column:
+    """(stamp, fetch_id) as one exact decimal that sorts like the pair.
+
+    The stamp's microseconds fill the high digits and the fetch id, shifted to
+    be non-negative, the low 64 bits; a missing stamp sorts lowest, as it does
+    in a struct. A single decimal keeps the newest-fetch aggregation buffer
+    fixed-width, so Spark can run it as a hash aggregate.
+    """
+    micros = F.coalesce(F.unix_micros(ts), F.lit(NO_STAMP_MICROS)).cast(ORDER_KEY_TYPE)
+    shifted = fetch_id.cast(ORDER_KEY_TYPE) + F.lit(str(2**63)).cast(ORDER_KEY_TYPE)
+    return (micros * F.lit(str(2**64)).cast(ORDER_KEY_TYPE) + shifted).cast(ORDER_KEY_TYPE)
+
+
 def newest_flat_stats(live: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """Flattened weekly stats of the load range, newest fetch per gameweek and player.
 
@@ -80,13 +98,12 @@ def newest_flat_stats(live: DataFrame, gameweeks: DataFrame) -> DataFrame:
     rows = in_load_range(live, gameweeks)
     fields = [f.name for f in rows.schema["stats"].dataType.fields if f.name not in LIVE_KEYS]
     flat = rows.select(
-        "gameweek_id", "id", "fetch_id", "extraction_timestamp",
+        "gameweek_id", "id", "extraction_timestamp",
+        newest_order_key(utc_timestamp("extraction_timestamp"), F.col("fetch_id")).alias("_order"),
         *[F.col(f"stats.{name}").alias(name) for name in fields],
     )
-    newest = latest_per_key(
-        flat, ["gameweek_id", "id"], [utc_timestamp("extraction_timestamp"), F.col("fetch_id")], per_column=True
-    )
-    return newest.select(
+    picks = [F.max_by(F.col(c), F.col("_order")).alias(c) for c in ["extraction_timestamp", *fields]]
+    return flat.groupBy("gameweek_id", "id").agg(*picks).select(
         "gameweek_id", F.col("id").alias("player_id"), "extraction_timestamp", *fields
     )
 
