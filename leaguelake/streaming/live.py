@@ -185,14 +185,39 @@ def fetch_sessions(spark: SparkSession, fetch_log_path: str, landed: str, checkp
         .option("checkpointLocation", checkpoint)
     )
     log = spark.read.schema(schema).parquet(landed).where(F.col("gameweek_id").isNotNull())
+    return sessionize_attempts(log, gap)
+
+
+def sessionize_attempts(log: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Polling sessions per gameweek from fetch attempts.
+
+    Two passes, so a hot gameweek never lands in one task: attempts are first
+    summed per gameweek and time slice one gap wide (a hash aggregate that
+    combines map-side; attempts in one slice are less than a gap apart, so
+    they share a session). The few slice summaries per gameweek are then
+    joined into sessions by a session window whose gap is stretched by each
+    slice's own span, so two slices merge exactly when their nearest attempts
+    are at most a gap apart.
+    """
+    gap_us = F.unix_micros(F.lit("1970-01-01").cast("timestamp") + F.expr(f"INTERVAL {gap}"))
+    t = F.unix_micros("requested_at")
     failed = (F.col("http_status") != 200) | F.col("error").isNotNull()
+    slices = log.groupBy("gameweek_id", F.floor(t / gap_us).alias("slice")).agg(
+        F.min("requested_at").alias("first_at"),
+        F.max("requested_at").alias("last_at"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(failed).alias("failed"),
+    )
+    span_us = F.unix_micros("last_at") - F.unix_micros("first_at") + gap_us
+    secs = (span_us.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    stretched = F.session_window("first_at", F.make_interval(secs=secs))
     return (
-        log.groupBy("gameweek_id", F.session_window("requested_at", gap))
+        slices.groupBy("gameweek_id", stretched)
         .agg(
-            F.min("requested_at").alias("session_start"),
-            F.max("requested_at").alias("session_end"),
-            F.count(F.lit(1)).alias("attempts"),
-            F.count_if(failed).alias("failed"),
+            F.min("first_at").alias("session_start"),
+            F.max("last_at").alias("session_end"),
+            F.sum("attempts").alias("attempts"),
+            F.sum("failed").alias("failed"),
         )
         .drop("session_window")
     )

@@ -42,3 +42,36 @@ def test_hourly_volume_counts_each_row_once_across_restarts(spark, odd_root, tmp
     _land(table, landing, [2])
     got = live.live_rows_per_hour(spark, str(landing), partials, checkpoint, max_files_per_trigger=1)
     assert_same_rows(spark_rows(got), duck_query(odd_root, live.LIVE_ROWS_PER_HOUR_SQL))
+
+
+def _sessions_by_hand(events, gap):
+    out = []
+    for gw in sorted({g for g, _, _ in events}):
+        times = sorted((t, bad) for g, t, bad in events if g == gw)
+        cur = None
+        for t, bad in times:
+            if cur is not None and t - cur[1] <= gap:
+                cur = (cur[0], t, cur[2] + 1, cur[3] + bad)
+            else:
+                if cur is not None:
+                    out.append((gw, *cur))
+                cur = (t, t, 1, bad)
+        out.append((gw, *cur))
+    return sorted(out)
+
+
+def test_sessions_split_exactly_at_the_gap(spark):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 1, 5, 59, 0)
+    six = dt.timedelta(hours=6)
+    tiny = dt.timedelta(microseconds=1)
+    # Made-up attempts: exactly one gap apart, just over, several inside one slice, across slice edges.
+    offsets = [dt.timedelta(0), six, 2 * six + tiny, 2 * six + 2 * tiny, 3 * six + 3 * tiny + dt.timedelta(minutes=1),
+               5 * six, 5 * six + dt.timedelta(minutes=2), 9 * six]
+    events = [(29, base + o, i % 3 == 0) for i, o in enumerate(offsets)] + [(7, base, False), (7, base + six + tiny, True)]
+    rows = [(g, t, 503 if bad else 200, None) for g, t, bad in events]
+    log = spark.createDataFrame(rows, "gameweek_id long, requested_at timestamp, http_status long, error string")
+    got = sorted(tuple(r) for r in live.sessionize_attempts(log).select(
+        "gameweek_id", "session_start", "session_end", "attempts", "failed").collect())
+    assert got == _sessions_by_hand([(g, t, int(b)) for g, t, b in events], six)
