@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from leaguelake.functions.columns import stamp_text, utc_timestamp
 from leaguelake.operators.latest import latest_per_key
@@ -102,9 +103,20 @@ def newest_flat_stats(live: DataFrame, gameweeks: DataFrame) -> DataFrame:
         newest_order_key(utc_timestamp("extraction_timestamp"), F.col("fetch_id")).alias("_order"),
         *[F.col(f"stats.{name}").alias(name) for name in fields],
     )
-    picks = [F.max_by(F.col(c), F.col("_order")).alias(c) for c in ["extraction_timestamp", *fields]]
-    return flat.groupBy("gameweek_id", "id").agg(*picks).select(
-        "gameweek_id", F.col("id").alias("player_id"), "extraction_timestamp", *fields
+    # Numeric stats get one pick each, so unused ones leave the plan and the
+    # rest aggregate by hash; the text columns share one pick, which keeps a
+    # sort-based aggregate to the reports that read text.
+    texts = [f.name for f in flat.schema.fields if f.name in ["extraction_timestamp", *fields]
+             and isinstance(f.dataType, StringType)]
+    numbers = [c for c in fields if c not in texts]
+    picks = [F.max_by(F.col(c), F.col("_order")).alias(c) for c in numbers]
+    if texts:
+        picks.append(F.max_by(F.struct(*texts), F.col("_order")).alias("_texts"))
+    newest = flat.groupBy("gameweek_id", "id").agg(*picks)
+    value = {c: F.col(c) for c in numbers} | {c: F.col(f"_texts.{c}") for c in texts}
+    return newest.select(
+        "gameweek_id", F.col("id").alias("player_id"),
+        *[value[c].alias(c) for c in ["extraction_timestamp", *fields]],
     )
 
 
