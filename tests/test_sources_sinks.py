@@ -86,3 +86,25 @@ def test_freshness_bands(spark, hours, status):
     stamps = {"t": spark.createDataFrame([("2026-04-05T00:00:00.000000",)], "extraction_timestamp string")}
     got = quality.source_freshness(stamps, f"2026-04-05T{hours:02d}:00:00" if hours < 24 else "2026-04-06T06:00:00")
     assert got.collect()[0]["status"] == status
+
+
+def test_warehouse_build_saves_every_model_and_reruns_the_same(spark, odd_root, tmp_path):
+    from leaguelake.plans import models
+    from leaguelake.plans.star import Warehouse
+
+    raw_root, target = str(tmp_path / "raw"), str(tmp_path / "warehouse")
+    loaded = {r.table_name: r.status for r in jobs.refresh_raw(spark, odd_root, raw_root, models.DEFAULT_RUN_TS).collect()}
+    assert set(loaded.values()) == {"loaded"}
+    first = {r.model: r.row_count for r in jobs.materialize_warehouse(spark, raw_root, target).collect()}
+    assert len(first) == 22
+    # Expected: every model computed directly over the refreshed raw tables.
+    wh = Warehouse.from_frames(jobs.read_raw_tables(spark, raw_root))
+    core = {m: getattr(wh, m) for m in jobs.CORE_MODELS}
+    expected = dict(core) | {m: build() for m, build in jobs.mart_builders(core, wh.stg_fact_weekly_stats).items()}
+    assert set(expected) == set(first)
+    for model, count in first.items():
+        saved = sinks.read_current(spark, f"{target}/{model}")
+        assert saved.count() == count
+        assert_same_rows(spark_rows(saved.select(*expected[model].columns)), spark_rows(expected[model]))
+    again = {r.model: r.row_count for r in jobs.materialize_warehouse(spark, raw_root, target).collect()}
+    assert again == first
