@@ -1,12 +1,12 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: each round every node takes the
-smallest label among itself and its neighbours, then the label of its label.
-Labels only decrease, so a round that leaves the label sum unchanged is the
-fixed point. Each round's labels are checkpointed to the shared folder, which
-cuts the lineage and lets a lost executor recompute one round only. Rounds
-grow with the logarithm of a component's diameter; a league, where every pair
-of teams meets, settles in two.
+Alternating star contraction: a large-star step links every larger neighbour of
+a node to the node's smallest neighbour, a small-star step links the smaller
+ones. Repeated, every component turns into a star around its smallest node, in
+a number of rounds that grows with the logarithm of the graph's size, whatever
+its shape (a long chain included). Each round is checkpointed to the shared
+folder, so a lost executor recomputes one round only, and a hub's edges meet in
+joins that Spark can split, never in one group.
 """
 
 from __future__ import annotations
@@ -17,37 +17,49 @@ from pyspark.sql import functions as F
 from leaguelake.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label each node with the smallest node id of its component.
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Label each node with the smallest node id of its component: (node, label).
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``. Nodes
-    that appear only in edges are included.
+    that appear only in edges are included; NULL ids take no part. Raises
+    ``RuntimeError`` if the stars are not complete after ``max_rounds``.
     """
     shared_dir(nodes.sparkSession)
-    e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where(
-        F.col("src") != F.col("dst")
-    ).distinct().checkpoint()
-    all_nodes = (
-        nodes.select("node").unionByName(e.select(F.col("src").alias("node")))
-        .where(F.col("node").isNotNull()).distinct()
+    links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    labels = all_nodes.select("node", F.col("node").alias("label")).checkpoint()
-    total = _label_sum(labels)
-    for _ in range(max_rounds):
-        offered = e.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        step = step.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        new_total = _label_sum(step)
-        labels = step
-        if new_total == total:
+    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars = stars.distinct().checkpoint()
+    state = _state(stars)
+    rounds = 0
+    while state[0]:
+        if rounds == max_rounds:
+            raise RuntimeError(f"components are not complete after {max_rounds} rounds")
+        stars = _small_star(_large_star(stars)).checkpoint()
+        before, state = state, _state(stars)
+        rounds += 1
+        if state == before:
             break
-        total = new_total
-    return labels
+    known = nodes.select("node").unionByName(links.select(F.col("a").alias("node"))).unionByName(
+        links.select(F.col("b").alias("node"))
+    ).where(F.col("node").isNotNull()).distinct()
+    labels = stars.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return known.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Count and order-free digest of the edges; equal states mean nothing moved."""
+    digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count("*"), digest).first())
