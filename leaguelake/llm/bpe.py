@@ -21,10 +21,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelake.llm.columns import text_or_empty
+from leaguelake.llm.columns import text_or_empty, text_slices
 
 # Words kept per worker with their ids. Only saves time; full, it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 WORD_END, MERGED_AWAY = -1, -2
 
 
@@ -172,7 +172,8 @@ def encode(docs: DataFrame, spec: str, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder(shared.value).encode(texts.to_pylist()), pa.binary())
+        coder = encoder(shared.value)
+        return pa.array((ids for part in text_slices(texts) for ids in coder.encode(part)), pa.binary())
 
     coded = docs.withColumn("token_ids", ids(text_or_empty(text)))
     return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
@@ -184,6 +185,7 @@ def decode(coded: DataFrame, spec: str, token_ids: str = "token_ids") -> DataFra
 
     @F.arrow_udf("string")
     def texts(packed: pa.Array) -> pa.Array:
-        return pa.array(map(encoder(shared.value).decode, packed.to_pylist()), pa.string())
+        coder = encoder(shared.value)
+        return pa.array((coder.decode(ids) for part in text_slices(packed) for ids in part), pa.string())
 
     return coded.withColumn("decoded_text", texts(F.coalesce(token_ids, F.lit(b""))))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +28,18 @@ def text_or_empty(name: str = "text") -> Column:
 def word_count(name: str = "text") -> Column:
     """Words between ASCII white space; a null text has none."""
     return F.regexp_count(text_or_empty(name), F.lit(WORD)).cast("long")
+
+
+def text_slices(texts: pa.Array, size: int = 2 << 20) -> Iterator[list]:
+    """The values of a batch in order, in lists of about ``size`` bytes, to keep few Python objects at a time.
+
+    A value larger than that has a list of its own.
+    """
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield texts.slice(start, stop - start).to_pylist()
+        start = stop

@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguelake.llm.columns import spare_name, text_or_empty
+from leaguelake.llm.columns import spare_name, text_or_empty, text_slices
 
 ORDER, CODE_BITS = 4, 16
 BLOCK_BYTES = 32 << 20
-PIECE_CHARS = 1 << 20
+NONE = np.empty(0, np.int64)
 
 
 def gram_keys(text: str) -> np.ndarray:
@@ -38,22 +38,13 @@ def gram_keys(text: str) -> np.ndarray:
 
 def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of many texts with their counts, worked out piece by piece."""
-    keys, counts, piece, held = [], [], [], 0
-    for i, text in enumerate(texts.to_pylist()):
-        if text:
-            piece.append(gram_keys(text))
-            held += len(piece[-1])
-        if piece and (held >= PIECE_CHARS or i == len(texts) - 1):
-            found, n = np.unique(np.concatenate(piece), return_counts=True)
-            keys.append(found)
-            counts.append(n)
-            piece, held = [], 0
-    if piece:
-        found, n = np.unique(np.concatenate(piece), return_counts=True)
+    keys, counts = [], []
+    for part in text_slices(texts):
+        found, n = np.unique(np.concatenate([gram_keys(t) for t in part if t] or [NONE]), return_counts=True)
         keys.append(found)
         counts.append(n)
     if not keys:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return NONE, NONE
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, np.bincount(at, np.concatenate(counts)).astype(np.int64)
 
@@ -129,7 +120,7 @@ def score_perplexity(
     ).withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1 + total // block_bytes)))
 
     def distinct_grams(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        grams, _ = _counted(block.column("text"))
+        grams, _ = _counted(block.column("text").combine_chunks())
         return pa.table({"block": np.full(len(grams), key[0].as_py(), np.int64), "gram": grams})
 
     held = rows.groupBy("block").applyInArrow(distinct_grams, "block long, gram long")
@@ -139,7 +130,7 @@ def score_perplexity(
         model = model.sort_by("gram")
         grams, log_p = model.column("gram").to_numpy(), model.column("log_p").to_numpy()
         found = []
-        for value in block.column("text").to_pylist():
+        for value in (t for chunk in block.column("text").chunks for part in text_slices(chunk) for t in part):
             readable = bool(value) and not value.isspace()
             found.append(float(np.exp(-log_p[np.searchsorted(grams, gram_keys(value))].mean())) if readable else None)
         return block.select(["doc_id", "text_key"]).append_column("perplexity", pa.array(found, pa.float64()))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelake.llm.columns import spare_name, text_or_empty
+from leaguelake.llm.columns import spare_name, text_or_empty, text_slices
 from leaguelake.operators.graph import connected_components
 from leaguelake.session import shared_dir
 
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4, text: str = "text") -> DataF
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        values = [simhash(t.encode(), shingle) for t in texts.to_pylist()]
+        values = [simhash(t.encode(), shingle) for part in text_slices(texts) for t in part]
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
     return docs.withColumn("fingerprint", of(text_or_empty(text)))

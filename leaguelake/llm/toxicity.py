@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelake.llm.columns import text_or_empty
+from leaguelake.llm.columns import text_or_empty, text_slices
 
 # Letters, digits and signs written in place of a Latin letter; i and l count as one letter.
 LOOKALIKES = {
@@ -85,10 +85,10 @@ def match_lexicon(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Data
 
     @F.arrow_udf("toxic_weight double, toxic_words long")
     def match(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        weights = pa.array([matched_weight(t, shared.value) for t in values], pa.float64())
-        words = pa.array([len(t.split()) for t in values], pa.int64())
-        return pa.StructArray.from_arrays([weights, words], ["toxic_weight", "toxic_words"])
+        found = [(matched_weight(t, shared.value), len(t.split())) for part in text_slices(texts) for t in part]
+        weights, words = zip(*found) if found else ((), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(weights, pa.float64()), pa.array(words, pa.int64())], ["toxic_weight", "toxic_words"])
 
     found = docs.withColumn("toxic_weight", match(text_or_empty(text)))
     return found.withColumns({"toxic_weight": F.col("toxic_weight.toxic_weight"),

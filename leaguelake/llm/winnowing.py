@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaguelake.llm.columns import text_or_empty
+from leaguelake.llm.columns import text_or_empty, text_slices
 
 BASE = np.uint64(0x100000001B3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -57,7 +57,7 @@ def winnow(docs: DataFrame, text: str = "text", to: str = "fingerprint", gram: i
 
     @F.arrow_udf(FINGERPRINT)
     def of(texts: pa.Array) -> pa.Array:
-        found = [winnow_text(t, gram, window) for t in texts.to_pylist()]
+        found = [winnow_text(t, gram, window) for part in text_slices(texts) for t in part]
         offsets = np.cumsum([0] + [len(h) for h, _ in found]).astype(np.int32)
         hashes = np.concatenate([np.empty(0, np.int64), *(h for h, _ in found)])
         positions = np.concatenate([np.empty(0, np.int32), *(p for _, p in found)])
