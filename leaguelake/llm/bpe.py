@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from leaguelake.llm.columns import text_or_empty, text_slices
 
 # Words kept per worker with their ids. Only saves time; full, it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 WORD_END, MERGED_AWAY = -1, -2
 
 
@@ -179,6 +179,26 @@ def encode(docs: DataFrame, spec: str, text: str = "text") -> DataFrame:
     return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
+def encode_and_decode(docs: DataFrame, spec: str, text: str = "text") -> DataFrame:
+    """Add the columns of ``encode`` and of ``decode`` in one pass, so that each task needs one Python worker."""
+    shared = docs.sparkSession.sparkContext.broadcast(spec)
+
+    @F.arrow_udf("token_ids binary, decoded_text string")
+    def both(texts: pa.Array) -> pa.Array:
+        coder, ids, back = encoder(shared.value), [], []
+        for part in text_slices(texts):
+            packed = coder.encode(part)
+            ids.append(pa.array(packed, pa.binary()))
+            back.append(pa.array(map(coder.decode, packed), pa.string()))
+        columns = [pa.chunked_array(ids, pa.binary()), pa.chunked_array(back, pa.string())]
+        return pa.StructArray.from_arrays([c.combine_chunks() for c in columns], ["token_ids", "decoded_text"])
+
+    coded = docs.withColumn("token_ids", both(text_or_empty(text)))
+    return coded.withColumns({
+        "token_ids": F.col("token_ids.token_ids"), "decoded_text": F.col("token_ids.decoded_text"),
+        "n_tokens": (F.octet_length("token_ids.token_ids") / 4).cast("long")})
+
+
 def decode(coded: DataFrame, spec: str, token_ids: str = "token_ids") -> DataFrame:
     """Add ``decoded_text``: the ids turned back into text; null ids give an empty text."""
     shared = coded.sparkSession.sparkContext.broadcast(spec)

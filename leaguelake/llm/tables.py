@@ -59,11 +59,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    spec = tokenizer_spec()
-    coded = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), spec)
-    return bpe.decode(coded.drop("text"), spec).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+    coded = bpe.encode_and_decode(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_spec())
+    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
