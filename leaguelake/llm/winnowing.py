@@ -49,10 +49,11 @@ def winnow_text(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarr
     return hashes[kept].view(np.int64), kept
 
 
-def winnow(docs: DataFrame, text: str = "text", to: str = "fingerprint", gram: int = 16, window: int = 64) -> DataFrame:
-    """Add the fingerprint of a text column: a struct of kept ``hashes`` and ``positions``.
+def winnow(docs: DataFrame, columns: dict[str, str], gram: int = 16, window: int = 64) -> DataFrame:
+    """Add fingerprints: ``columns`` names the text column of each new one.
 
-    Null texts count as empty and have empty arrays; equal texts have equal fingerprints.
+    A fingerprint is a struct of kept ``hashes`` and ``positions``. Null texts count
+    as empty and have empty arrays; equal texts have equal fingerprints.
     """
 
     @F.arrow_udf(FINGERPRINT)
@@ -66,21 +67,13 @@ def winnow(docs: DataFrame, text: str = "text", to: str = "fingerprint", gram: i
             ["hashes", "positions"],
         )
 
-    return docs.withColumn(to, of(text_or_empty(text)))
+    return docs.withColumns({to: of(text_or_empty(text)) for to, text in columns.items()})
 
 
 def likeness(a: str, b: str) -> Column:
     """Shared hashes of two fingerprints over all their hashes: 0 to 1; two empty ones are alike."""
-
-    @F.arrow_udf("double")
-    def of(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False)):
-            x, y = set(x.tolist()), set(y.tolist())
-            out.append(len(x & y) / len(x | y) if x or y else 1.0)
-        return pa.array(out, pa.float64())
-
-    return of(F.col(f"{a}.hashes"), F.col(f"{b}.hashes"))
+    shared, either = (F.size(f(f"{a}.hashes", f"{b}.hashes")) for f in (F.array_intersect, F.array_union))
+    return F.when(either == 0, F.lit(1.0)).otherwise(shared / either)
 
 
 def as_text(fingerprint: str) -> Column:
