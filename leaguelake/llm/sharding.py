@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from leaguelake.llm.columns import spare_name
 
@@ -29,7 +29,7 @@ def shuffle_rows(
     Rows scatter by id and text together, so neither copies of a text nor a null
     id gather in one bucket. An empty table gives no rows.
     """
-    bucket, key, place = (spare_name(docs, c) for c in ("bucket", "scatter_key", "place"))
+    bucket, key = spare_name(docs, "bucket"), spare_name(docs, "scatter_key")
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
     buckets = 1 + total // bucket_bytes
     kept = docs.drop("shard", "slot")
@@ -41,19 +41,17 @@ def shuffle_rows(
         bucket, F.coalesce(F.sum("members").over(before), F.lit(0)).alias("first_place")
     )
 
-    def fisher_yates(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def fisher_yates(rows: pa.Table, start: pa.Table) -> pa.Table:
         # Shuffled partitions arrive in any order; sorting first makes reruns agree.
         order = np.argsort(rows.column(key).to_numpy(), kind="stable")
-        np.random.default_rng([seed, group[0].as_py()]).shuffle(order)
-        return rows.take(pa.array(order)).append_column(place, pa.array(np.arange(len(order))))
-
-    schema = StructType([*scattered.schema.fields, StructField(place, LongType())])
-    shuffled = scattered.groupBy(bucket).applyInArrow(fisher_yates, schema)
-    rank = F.col(place) + F.col("first_place")
-    return shuffled.join(starts.withColumnRenamed(bucket, "start_of"), F.col(bucket) == F.col("start_of")).select(
-        *[shuffled[c] for c in kept.columns], (rank % shards).cast("int").alias("shard"),
-        F.floor(rank / shards).alias("slot"),
-    )
+        np.random.default_rng([seed, start.column(bucket)[0].as_py()]).shuffle(order)
+        place = start.column("first_place")[0].as_py() + np.arange(len(order))
+        shuffled = rows.drop_columns([key, bucket]).take(pa.array(order))
+        return shuffled.append_column("shard", pa.array((place % shards).astype(np.int32))).append_column(
+            "slot", pa.array(place // shards))
+
+    schema = StructType([*kept.schema.fields, StructField("shard", IntegerType()), StructField("slot", LongType())])
+    return scattered.groupBy(bucket).cogroup(starts.groupBy(bucket)).applyInArrow(fisher_yates, schema)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 20) -> DataFrame:
