@@ -20,7 +20,7 @@ from leaguelake.sources.raw import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the limit."""
     labels = read_table(spark, sf_dir, "labels").where(~tables.held_out()).select("doc_id", "toxic")
-    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = toxicity.learn_lexicon(docs, labels)
     return toxicity.score_toxicity(docs, lexicon).where(F.col("toxicity") < tables.TOXIC_FROM).select(*docs.columns)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelake.llm.columns import spare_name, text_or_empty, text_slices
+from leaguelake.session import shared_dir
 
 ORDER, CODE_BITS = 4, 16
 BLOCK_BYTES = 32 << 20
@@ -114,6 +115,7 @@ def score_perplexity(
     ``text_key`` is a hash of the text. Texts without any character but white space,
     null ones too, have a null perplexity.
     """
+    shared_dir(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text")).withColumn(
         "text_key", F.xxhash64("text")
@@ -123,8 +125,8 @@ def score_perplexity(
         grams, _ = _counted(block.column("text").combine_chunks())
         return pa.table({"block": np.full(len(grams), key[0].as_py(), np.int64), "gram": grams})
 
-    held = rows.groupBy("block").applyInArrow(distinct_grams, "block long, gram long")
-    answers = held.join(log_probabilities(gram_counts(trusted, text).checkpoint(), held.select("gram").distinct()), "gram")
+    held = rows.groupBy("block").applyInArrow(distinct_grams, "block long, gram long").checkpoint()
+    answers = held.join(log_probabilities(gram_counts(trusted, text).checkpoint(), held.select("gram").distinct().checkpoint()), "gram")
 
     def score(block: pa.Table, model: pa.Table) -> pa.Table:
         model = model.sort_by("gram")

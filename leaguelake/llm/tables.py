@@ -45,7 +45,7 @@ def held_out(doc_id: str = "doc_id"):
 def toxicity_lexicon(spark: SparkSession, root: str) -> toxicity.Lexicon:
     """The lexicon learned from all labelled documents that are not held out."""
     labels = read_table(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.learn_lexicon(read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.learn_lexicon(read_table(spark, root, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

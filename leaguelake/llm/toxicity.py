@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelake.llm.columns import text_or_empty, text_slices
+from leaguelake.session import shared_dir
 
 # Letters, digits and signs written in place of a Latin letter; i and l count as one letter.
 LOOKALIKES = {
@@ -105,25 +106,30 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
 
 
 def learn_lexicon(
-    labelled: DataFrame, per_class: int = 4000, max_entries: int = 1000, min_texts: int = 4, min_share: float = 0.01,
+    docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_entries: int = 1000, min_texts: int = 4, min_share: float = 0.01,
     min_ratio: float = 20.0, exceptions: Sequence[str] = EXCEPTIONS,
 ) -> Lexicon:
-    """Learn from ``text`` and ``toxic`` (1 or 0); rows with a null label are left out.
+    """Learn from the ``text`` of ``docs`` and ``toxic`` (1 or 0) of ``labels``, which share ``doc_id``.
 
-    About ``per_class`` texts of each label are used, picked by a hash of the text.
+    About ``per_class`` labels of each kind are used, picked by a hash of the id, so
+    that the labels fit beside every part of the documents and no text has to move
+    to find its label. Null ids and labels are left out.
     An entry is a word beginning found in at least ``min_texts`` toxic texts, in a
     ``min_share`` of them, and ``min_ratio`` times as often there as in others; its weight is the log of that
     ratio. At most ``max_entries`` entries are kept, the best first. Without
     examples of both labels the lexicon is empty and every text scores low.
     """
-    known = labelled.where("toxic in (0, 1)").select(text_or_empty().alias("text"), "toxic")
+    shared_dir(docs.sparkSession)
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Lexicon((), tuple(exceptions))
     share = F.lit(1.0)
     for label, size in sizes.items():
         share = F.when(F.col("toxic") == label, F.lit(min(1.0, per_class / size))).otherwise(share)
-    known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).checkpoint()
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    known = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(picked), "doc_id").select(
+        "text", "toxic").checkpoint()
     total = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     toxic_texts, other_texts = total.get(1, 0), total.get(0, 0)
     counts = known.mapInArrow(_word_beginnings, "entry string, toxic int").groupBy("entry").agg(
