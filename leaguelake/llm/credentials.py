@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelake.llm.columns import spare_name, text_or_empty
+from leaguelake.session import shared_dir
 
 ASSIGN, ACCESS, HEX, LOGIN, BLOB, ENDPOINT = KINDS = ("assign", "access", "hex", "login", "blob", "endpoint")
 VALUE = r"""["']?\x20*[:=]\x20*["']?"""
@@ -99,7 +100,9 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = 200) -> DataF
 
     ``kind`` is the place in ``KINDS``. Null and empty texts have no spans.
     """
-    spans = link_parts(find_parts(docs, text), scope).groupBy("text_key").agg(
+    shared_dir(docs.sparkSession)
+    parts = find_parts(docs, text).checkpoint()  # read for the strong parts, the weak ones and their surroundings
+    spans = link_parts(parts, scope).groupBy("text_key").agg(
         F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
     key, own, got = (spare_name(docs, c) for c in ("own_text_key", "span_text_key", "found_spans"))
     spans = spans.select(F.col("text_key").alias(own), F.col("spans").alias(got))
@@ -115,8 +118,11 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", text: str = "text"
     Only texts that have parts move between machines.
     """
     spans = spare_name(docs, "secret_spans")
-    marked = find_secrets(docs.where(has_parts(text)).withColumnsRenamed({}), text, scope)
-    found = marked if spans == "secret_spans" else marked.withColumnRenamed("secret_spans", spans)
+    shared_dir(docs.sparkSession)
+    suspects = docs.where(has_parts(text)).checkpoint()
+    own = suspects.select(text_key(text).alias("own_key"), F.col(text).alias("text")).distinct()
+    keyed = find_secrets(own, "text", scope).select("own_key", F.col("secret_spans").alias(spans))
+    found = suspects.join(keyed, text_key(text) == F.col("own_key"))
     state = "struct<out:string,upto:bigint>"
 
     def cover(done: Column, span: Column) -> Column:
