@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # A plain decimal number: optional minus, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # ISO calendar date.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # ISO date-time with optional fraction and optional trailing Z.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
 
 
 def col(c: str | Column) -> Column:

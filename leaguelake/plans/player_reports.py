@@ -70,18 +70,27 @@ def position_totals_rollup(ws: DataFrame, players: DataFrame) -> DataFrame:
     """Goals, assists and points per team and position, team subtotals and a total.
 
     ``grouping_id`` tells subtotal rows from groups whose team or position is
-    itself NULL, so a NULL team stays its own group.
+    itself NULL, so a NULL team stays its own group. The grand total is there
+    even when there are no stats.
     """
     p = players.select(F.col("id").alias("player_id"), F.col("team").alias("team_id"),
                        F.col("element_type").alias("position_id"))
-    rolled = ws.join(p, "player_id").rollup("team_id", "position_id").agg(
+    lines = ws.join(p, "player_id")
+    rolled = lines.rollup("team_id", "position_id").agg(
         F.sum("goals").alias("goals"),
         F.sum("assists").alias("assists"),
         F.sum("total_points").alias("points"),
         F.grouping_id().alias("gid"),
     )
     level = F.when(F.col("gid") == 0, "team_position").when(F.col("gid") == 1, "team").otherwise("all")
-    return rolled.select(level.alias("level"), "team_id", "position_id", "goals", "assists", "points")
+    columns = [level.alias("level"), "team_id", "position_id", "goals", "assists", "points"]
+    if lines.isEmpty():
+        total = lines.agg(*[F.sum(c).alias(n) for c, n in
+                         (("goals", "goals"), ("assists", "assists"), ("total_points", "points"))])
+        blank = F.lit(None).cast("long")
+        return total.select(F.lit("all").alias("level"), blank.alias("team_id"), blank.alias("position_id"),
+                            "goals", "assists", "points")
+    return rolled.select(*columns)
 
 
 def points_band(points) -> F.Column:

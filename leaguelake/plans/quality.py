@@ -204,11 +204,10 @@ def source_freshness(stamps: dict[str, DataFrame], as_of: datetime | str, warn_h
         out = out.unionByName(p)
     diff = F.unix_micros(as_of_lit) - F.unix_micros(F.col("max_loaded_at"))
     secs = F.when(diff >= 0, F.floor(diff / F.lit(1_000_000))).otherwise(F.ceil(diff / F.lit(1_000_000)))
-    age = F.col("age_seconds")
     status = (
-        F.when(age.isNull(), "error")
-        .when(age > error_hours * 3600, "error")
-        .when(age > warn_hours * 3600, "warn")
+        F.when(diff.isNull(), "error")
+        .when(diff > error_hours * 3_600_000_000, "error")
+        .when(diff > warn_hours * 3_600_000_000, "warn")
         .otherwise("pass")
     )
     return out.withColumn("age_seconds", secs.cast("long")).withColumn("status", status)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -33,7 +33,7 @@ def read_live_gameweeks(spark: SparkSession, path: str, schema: StructType) -> t
     the run. The parsed frame is persisted so the corrupt-record column can be
     queried on its own.
     """
-    full = schema.add(CORRUPT, "string") if CORRUPT not in schema.fieldNames() else schema
+    full = schema if CORRUPT in schema.fieldNames() else StructType([*schema.fields, StructField(CORRUPT, StringType())])
     df = (
         spark.read.option("multiLine", True).option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT).schema(full).json(path)

@@ -20,8 +20,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read ``<root>/<name>.parquet``; filters and projections reach the scan.
+
+    Live rows land in many files, and later ones may have new stats fields, so
+    their schemas are merged; a field missing from a file reads as NULL.
+    """
+    merged = name == "raw_live_elements"
+    return spark.read.option("mergeSchema", merged).parquet(table_path(root, name))
 
 
 class RawTables:
