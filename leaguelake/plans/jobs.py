@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,11 @@ def refresh_raw(spark: SparkSession, landing_root: str, target_root: str, run_ts
             res = sinks.WriteResult("failed", None, None, str(exc)[:500])
         return name, res.rows_written, res.status
 
-    rows = _run_concurrently(load, raw_builders(raw, run_ts).items())
+    rows = run_concurrently(load, raw_builders(raw, run_ts).items())
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def _run_concurrently(task, items, workers: int = DEFAULT_CONCURRENT_WRITES) -> list:
+def run_concurrently(task, items, workers: int = DEFAULT_CONCURRENT_WRITES) -> list:
     """Run independent Spark jobs from a few driver threads, results in input order.
 
     Each table is its own Spark job; submitting them together lets small
@@ -121,22 +122,52 @@ def materialize_warehouse(spark: SparkSession, raw_root: str, target_root: str)
     wh = Warehouse.from_frames(read_raw_tables(spark, raw_root))
     for view in STAGING_VIEWS:
         getattr(wh, view).createOrReplaceTempView(view)
-    report = []
-    saved = {}
-    for model in CORE_MODELS:
-        res = sinks.overwrite_table(getattr(wh, model), f"{target_root}/{model}", skip_empty=False)
-        _raise_on_failure(model, res)
-        saved[model] = sinks.read_current(spark, f"{target_root}/{model}")
-        report.append((model, res.rows_written))
+
     def save(model: str, build: Callable[[], DataFrame]) -> tuple:
-        res = sinks.overwrite_table(build(), f"{target_root}/{model}", skip_empty=False)
+        res = sinks.overwrite_table(unsorted(build()), f"{target_root}/{model}", skip_empty=False)
         _raise_on_failure(model, res)
         return model, res.rows_written
 
-    report += _run_concurrently(save, mart_builders(saved, wh.stg_fact_weekly_stats).items())
+    report = run_concurrently(save, {m: partial(getattr, wh, m) for m in CORE_MODELS}.items())
+    saved = {m: sinks.read_current(spark, f"{target_root}/{m}") for m in CORE_MODELS}
+    report += run_concurrently(save, mart_builders(saved, wh.stg_fact_weekly_stats).items())
     return spark.createDataFrame(report, MODEL_REPORT_SCHEMA)
 
 
+def unsorted(df: DataFrame) -> DataFrame:
+    """``df`` in evenly filled partitions: Spark drops a final sort below the rebalancing."""
+    return df.hint("rebalance")
+
+
+def publish_models(spark: SparkSession, raw_root: str, target_root: str, schema: str) -> DataFrame:
+    """Build the 22 warehouse tables, publish each as ``schema.<model>`` and return their data dictionary.
+
+    Names change only after every table is written, so a failed run leaves all
+    previous rows readable. The dictionary is read back through the published
+    names and is itself published as ``schema.data_dictionary``: one row per
+    model and column with its position, type, and counts of rows and NULLs.
+    """
+    models = [r.model for r in materialize_warehouse(spark, raw_root, target_root).collect()]
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{target_root}'")
+    for model in models:
+        sinks.publish(spark, f"{target_root}/{model}", f"{schema}.{model}")
+    entries = reduce(DataFrame.unionByName, [describe_columns(spark.table(f"{schema}.{m}"), m) for m in models])
+    dictionary = f"{target_root}/data_dictionary"
+    _raise_on_failure("data_dictionary", sinks.overwrite_table(entries, dictionary))
+    sinks.publish(spark, dictionary, f"{schema}.data_dictionary")
+    return spark.table(f"{schema}.data_dictionary")
+
+
+def describe_columns(table: DataFrame, model: str) -> DataFrame:
+    """Position, type, row count and NULL count of every column, from one pass over the table."""
+    counts = table.agg(F.count("*").alias("row_count"), F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.lit(at).cast("long").alias("position"),
+                 F.lit(kind).alias("column_type"), F.count_if(F.col(name).isNull()).alias("null_count"))
+        for at, (name, kind) in enumerate(table.dtypes, 1)]).alias("columns"))
+    return counts.select("row_count", F.inline("columns")).select(
+        F.lit(model).alias("model"), "column_name", "position", "column_type", "row_count", "null_count")
+
+
 def _raise_on_failure(model: str, res: sinks.WriteResult) -> None:
     if res.status == "failed":
         raise RuntimeError(f"writing {model} failed: {res.error}")
@@ -160,10 +191,9 @@ INCREMENTAL_COLUMNS = ["gameweek_id", "player_id", "fetch_id", "minutes", "total
 
 def weekly_rows(live: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """S as stored by the incremental loader: keys, fetch id and two stats."""
-    return ingest.weekly_stats(live, gameweeks).select(
-        "gameweek_id", F.col("id").alias("player_id"), "fetch_id",
-        F.col("stats.minutes").alias("minutes"), F.col("stats.total_points").alias("total_points"),
-    )
+    narrow = live.select("gameweek_id", "id", "fetch_id", "extraction_timestamp", "stats.minutes", "stats.total_points")
+    return ingest.weekly_stats(narrow, gameweeks).select(
+        "gameweek_id", F.col("id").alias("player_id"), "fetch_id", "minutes", "total_points")
 
 
 def load_gameweeks_incremental(rows: DataFrame, target: str, gameweeks: Iterable[int]) -> None:
@@ -173,8 +203,8 @@ def load_gameweeks_incremental(rows: DataFrame, target: str, gameweeks: Iterable
 
 
 def read_incremental(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target)
-    return df.select(*[F.col(c).cast("long").alias(c) for c in INCREMENTAL_COLUMNS])
+    schema = ", ".join(f"{c} long" for c in INCREMENTAL_COLUMNS)
+    return spark.read.schema(schema).parquet(target).select(*INCREMENTAL_COLUMNS)
 
 
 def quarantine_live_rows(spark: SparkSession, landing_root: str, quarantine_path: str, passing_path: str) -> DataFrame:
@@ -192,13 +222,17 @@ def quarantine_live_rows(spark: SparkSession, landing_root: str, quarantine_path
 
 
 def source_freshness(spark: SparkSession, landing_root: str, as_of: datetime | str) -> DataFrame:
-    """Freshness of the five static and fixture tables and of the weekly stats S."""
+    """Freshness of the five static and fixture tables and of the weekly stats.
+
+    The newest stamp of the live rows in the load range is that of the weekly
+    stats too, which keep each player's newest fetch.
+    """
     use_utc(spark)
     raw = RawTables(spark, landing_root)
     stamps = {name: getattr(raw, name) for name in
               ("raw_static_teams", "raw_static_players", "raw_static_positions", "raw_static_gameweeks",
                "raw_fixtures")}
-    stamps["raw_weekly_stats"] = ingest.weekly_stats(raw.live, raw.gameweeks)
+    stamps["raw_weekly_stats"] = ingest.in_load_range(raw.live, raw.gameweeks)
     return quality.source_freshness(stamps, as_of)
 
 

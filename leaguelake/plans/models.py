@@ -11,7 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelake.plans import fixture_reports, forecasts, ingest, marts_matches, marts_players, marts_teams, jobs, player_reports, quality, ratings
+from leaguelake.plans import (
+    fixture_reports, forecasts, ingest, jobs, landed, marts_matches, marts_players, marts_teams, player_history,
+    player_reports, quality, ratings,
+)
 from leaguelake.plans.star import Warehouse
 from leaguelake.session import fresh_path, use_utc
 from leaguelake.sources import sinks
@@ -278,6 +281,41 @@ DEFAULT_MIN_STRENGTH = 4
 DEFAULT_RELOAD_GAMEWEEKS = (1, 2, 3)
 
 
+def dim_player_history(spark: SparkSession, root: str) -> DataFrame:
+    return player_history.player_versions(RawTables(spark, root).raw_player_snapshots)
+
+
+def player_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return player_history.price_changes(RawTables(spark, root).raw_player_snapshots)
+
+
+def player_ownership_trend(spark: SparkSession, root: str) -> DataFrame:
+    return player_history.ownership_trend(RawTables(spark, root).raw_player_snapshots)
+
+
+def team_totals_as_played(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return player_history.team_totals_as_played(
+        wh.stg_fact_weekly_stats, RawTables(spark, root).raw_player_snapshots, wh.raw_players)
+
+
+def team_points_by_source(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return player_history.team_points_by_source(wh.stg_fact_weekly_stats, wh.raw_players)
+
+
+def load_landed_documents(spark: SparkSession, root: str) -> DataFrame:
+    return landed.load_documents(RawTables(spark, root).landed_documents, fresh_path(spark, "raw-from-documents"))
+
+
+def stat_key_drift(spark: SparkSession, root: str) -> DataFrame:
+    return landed.stat_key_drift(RawTables(spark, root).landed_documents)
+
+
+def player_points_by_match(spark: SparkSession, root: str) -> DataFrame:
+    return landed.player_points_by_match(RawTables(spark, root).landed_documents)
+
+
 def drop_nested_gameweek_keys(spark: SparkSession, root: str) -> DataFrame:
     return ingest.drop_nested_gameweek_keys(RawTables(spark, root).gameweeks, DEFAULT_RUN_TS)
 
@@ -298,6 +336,13 @@ def materialize_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return jobs.materialize_warehouse(spark, raw_root, fresh_path(spark, "warehouse"))
 
 
+def publish_models_for_bi(spark: SparkSession, root: str) -> DataFrame:
+    raw_root = fresh_path(spark, "raw")
+    jobs.refresh_raw(spark, root, raw_root, DEFAULT_RUN_TS)
+    target = fresh_path(spark, "published")
+    return jobs.publish_models(spark, raw_root, target, "league_" + target.rsplit("-", 1)[1])
+
+
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
     return jobs.source_freshness(spark, root, DEFAULT_RUN_TS)
 

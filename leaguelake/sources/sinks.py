@@ -1,10 +1,15 @@
 """Table sinks: guarded full replacement and per-gameweek partition loads.
 
-A replaced table is a folder of versions, ``v=<micros>-<id>/``. A new version
-is written by one Spark job into an ``_incoming-*`` folder and renamed into
-place only after the job committed (``_SUCCESS``). Readers take the newest
-committed version, so they see either the old or the new rows, never a mix,
-and a failed or empty write leaves the old version current. Older versions are kept; retention is left to the operator.
+A replaced table is a folder of versions, ``_version-<micros>-<id>/``. A new
+version is written by one Spark job into an ``_incoming-*`` folder and renamed
+into place only after the job committed (``_SUCCESS``). ``read_current`` takes
+the newest committed version, so it sees either the old or the new rows, never
+a mix, and a failed or empty write leaves the old version current.
+
+Readers without this library use a name: ``publish`` points a catalog view at
+the current version, as the last step. The version folders are hidden from
+Spark's file listing, so reading the table's folder itself never mixes versions.
+Older versions are kept; ``replaced_versions`` lists those that may be removed.
 All file-system calls go through Hadoop's FileSystem, so the same code works on
 HDFS and object stores (where a commit is only as atomic as the committer).
 """
@@ -17,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "v="
+VERSION_PREFIX = "_version-"
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -58,6 +63,22 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replaced_versions(spark: SparkSession, target: str, keep: int = 2) -> list[str]:
+    """Folders of all but the ``keep`` newest versions, which no new reader uses."""
+    return [f"{target.rstrip('/')}/{name}" for name in committed_versions(spark, target)[:-keep]]
+
+
+def publish(spark: SparkSession, target: str, name: str) -> None:
+    """Make ``name`` in the catalog show the table's current version.
+
+    Altering a view swaps its definition in one catalog call, so readers of the
+    name see the old rows or the new ones.
+    """
+    rows = f"SELECT * FROM parquet.`{current_version(spark, target)}`"
+    exists = spark.catalog.tableExists(name)
+    spark.sql(f"ALTER VIEW {name} AS {rows}" if exists else f"CREATE VIEW {name} AS {rows}")
+
+
 @dataclass
 class WriteResult:
     status: str  # "loaded", "skipped" or "failed"
@@ -70,9 +91,9 @@ def overwrite_table(df: DataFrame, target: str, skip_empty: bool = True) -> Writ
     """Replace the table at ``target`` with ``df``, keeping the old rows on failure.
 
     ``df`` is evaluated once: the new version is written, and its row count
-    comes from the written files' footers. With ``skip_empty`` a version
-    without rows is removed again before it is committed as current, so an
-    empty input leaves the table untouched.
+    comes from the written files' footers. With ``skip_empty`` an input without
+    rows leaves an existing table untouched; a new table then starts out empty,
+    so that its readers find its columns.
     """
     spark = df.sparkSession
     version = f"{target.rstrip('/')}/{VERSION_PREFIX}{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
@@ -83,15 +104,16 @@ def overwrite_table(df: DataFrame, target: str, skip_empty: bool = True) -> Writ
     except Exception as exc:
         _delete(spark, staging)
         return WriteResult("failed", None, current_version(spark, target), f"{type(exc).__name__}: {exc}"[:500])
-    if skip_empty and rows == 0:
+    skipped = skip_empty and rows == 0
+    if skipped and (current := current_version(spark, target)):
         _delete(spark, staging)
-        return WriteResult("skipped", 0, current_version(spark, target))
+        return WriteResult("skipped", 0, current)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, version)
     if not fs.rename(src, dst):
         _delete(spark, staging)
         return WriteResult("failed", None, current_version(spark, target), "could not publish the new version")
-    return WriteResult("loaded", rows, version)
+    return WriteResult("skipped" if skipped else "loaded", rows, version)
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -105,10 +127,11 @@ def load_partitions(df: DataFrame, target: str, partition_col: str = "gameweek_i
     """Replace only the partitions present in ``df`` of a partitioned table.
 
     Dynamic partition overwrite leaves every other partition alone, so loading
-    the same gameweek twice leaves exactly one copy of its rows.
+    the same gameweek twice leaves exactly one copy of its rows. Rows are
+    rebalanced by partition first: small ones get one file, large ones several.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target)

@@ -4,10 +4,9 @@ Every job reads landed Parquet files with Structured Streaming, keeps its
 progress in a checkpoint under the shared folder, and can be stopped and
 restarted at any point:
 
-* the weekly-stats upsert and the live leaderboard merge each micro-batch
-  into a table partitioned by gameweek, rewriting only the touched gameweeks;
-  the merge keeps the newest fetch per key, so replaying a batch after a
-  restart changes nothing;
+* the weekly-stats upsert and the live leaderboard save each micro-batch's newest
+  rows under its batch id and pick the newest of all batches when read, so no
+  write touches another batch's rows and a replayed batch replaces only itself;
 * the hourly volume job writes one partial aggregate per micro-batch under the
   batch id, so a replayed batch overwrites its own partial and nothing counts
   twice; the final report re-aggregates the partials;
@@ -23,12 +22,12 @@ from pyspark.sql.types import StructType
 
 from leaguelake.functions.columns import utc_timestamp
 from leaguelake.operators.latest import latest_per_key
-from leaguelake.sources import sinks
 from leaguelake.sources.sinks import _fs
 
 LATE_AFTER = "48 hours"
 SESSION_GAP = "6 hours"
 UPSERT_KEYS = ["gameweek_id", "id"]
+UPSERT_COLUMNS = [*UPSERT_KEYS, "fetch_id", "extraction_timestamp", "stats"]
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,58 +53,38 @@ def run_to_end(writer) -> None:
         raise q.exception()
 
 
-def _newest(df: DataFrame) -> DataFrame:
+def newest_rows(df: DataFrame) -> DataFrame:
     return latest_per_key(df, UPSERT_KEYS, [utc_timestamp("extraction_timestamp"), F.col("fetch_id")])
 
 
-def merge_newest(batch: DataFrame, target: str) -> None:
-    """Upsert a batch of live rows into ``target`` by gameweek and player.
-
-    Only the gameweek partitions present in the batch are read and rewritten;
-    the merged rows are checkpointed first so the rewrite never reads the
-    partitions it replaces.
-    """
-    spark = batch.sparkSession
-    rows = batch.select("gameweek_id", "id", "fetch_id", "extraction_timestamp", "stats")
-    newest = _newest(rows)
-    touched = [r[0] for r in newest.select("gameweek_id").distinct().collect()]
-    if not touched:
-        return
-    fs, p = _fs(spark, target)
-    if fs.exists(p):
-        current = spark.read.parquet(target).where(F.col("gameweek_id").isin(touched))
-        current = current.select(*[F.col(c).cast(rows.schema[c].dataType) for c in rows.columns])
-        newest = _newest(current.unionByName(rows))
-    sinks.load_partitions(newest.checkpoint(), target)
+def landed_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns and stats fields of all files landed so far."""
+    return spark.read.option("mergeSchema", True).parquet(path).schema
 
 
 def upsert_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Run ``stream`` to the end, upserting each micro-batch into ``target``."""
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: merge_newest(df, target))
-        .option("checkpointLocation", checkpoint)
-    )
-    run_to_end(writer)
-
-
-def read_upserted(spark: SparkSession, target: str, stats_schema: StructType) -> DataFrame:
-    """The upserted weekly stats, one row per gameweek and player."""
-    df = spark.read.parquet(target)
-    return df.select(
-        F.col("gameweek_id").cast("long").alias("gameweek_id"),
-        F.col("id").alias("player_id"),
-        "fetch_id",
-        utc_timestamp("extraction_timestamp").alias("loaded_at"),
-        *[F.col(f"stats.{f.name}").alias(f.name) for f in stats_schema.fields],
-    )
+    """Run ``stream`` to the end, saving each micro-batch's newest rows under its batch id."""
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        newest_rows(batch.select(*UPSERT_COLUMNS)).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    run_to_end(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint))
+
+
+def read_upserted(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The newest row per gameweek and player over all saved batches."""
+    rows = spark.read.schema(StructType([schema[c] for c in UPSERT_COLUMNS])).parquet(target)
+    return newest_rows(rows.select(*UPSERT_COLUMNS))
 
 
 def live_stats_upsert(spark: SparkSession, live_path: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a weekly stats table upserted to the newest fetch per gameweek and player."""
-    schema = spark.read.parquet(live_path).schema
+    schema = landed_schema(spark, live_path)
     upsert_stream(stream_files(spark, live_path, schema, max_files_per_trigger), target, checkpoint)
-    return read_upserted(spark, target, schema["stats"].dataType)
+    return read_upserted(spark, target, schema).select(
+        "gameweek_id", F.col("id").alias("player_id"), "fetch_id",
+        utc_timestamp("extraction_timestamp").alias("loaded_at"), "stats.*")
 
 
 def rank_by_points(board: DataFrame) -> DataFrame:
@@ -125,18 +104,12 @@ def rank_by_points(board: DataFrame) -> DataFrame:
 def live_gameweek_leaderboard(spark: SparkSession, live_path: str, gameweeks: DataFrame, target: str,
                               checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Live points table of the current gameweek, kept as new documents land."""
-    schema = spark.read.parquet(live_path).schema
+    schema = landed_schema(spark, live_path)
     current = gameweeks.where(F.col("is_current") == F.lit(True)).select(F.col("id").alias("gameweek_id"))
     stream = stream_files(spark, live_path, schema, max_files_per_trigger).join(current, "gameweek_id")
     upsert_stream(stream, target, checkpoint)
-    fs, p = _fs(spark, target)
-    if not fs.exists(p):
-        empty = "player_id bigint, fetch_id bigint, minutes bigint, total_points bigint, rank bigint"
-        return spark.createDataFrame([], empty)
-    board = spark.read.parquet(target).select(
-        F.col("id").alias("player_id"), "fetch_id",
-        F.col("stats.minutes").alias("minutes"), F.col("stats.total_points").alias("total_points"),
-    )
+    board = read_upserted(spark, target, schema).select(
+        F.col("id").alias("player_id"), "fetch_id", "stats.minutes", "stats.total_points")
     return rank_by_points(board).select("player_id", "fetch_id", "minutes", "total_points", "rank")
 
 

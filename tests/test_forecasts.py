@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leaguelake.plans import forecasts, models
 from leaguelake.plans.star import STAR_CTES_SQL, Warehouse
+from leaguelake.session import shared_dir
 from tests.support import duck_query, spark_rows
 
 
@@ -141,3 +142,12 @@ def test_similar_players_exact_cosines_and_recall(spark, mid_root):
     returned = set(zip(got.player_id, got.similar_player_id))
     wanted = {(p, q) for p, qs in top.items() for q in qs}
     assert len(wanted & returned) >= 0.9 * len(wanted)
+
+
+def test_equal_profiles_are_spread_over_buckets(spark):
+    shared_dir(spark)
+    equal = [f"0.35D as u_{c}" for c in forecasts.PROFILE_COLUMNS]
+    players = spark.range(3000).selectExpr("id as player_id", "1L as position_id", *equal)
+    buckets = forecasts.profile_buckets(players, trees=2, bucket_size=64, seed=1)
+    sizes = [r["count"] for r in buckets.groupBy("tree", "path").count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) <= 64

@@ -69,6 +69,25 @@ def test_overwrite_keeps_old_rows_on_empty_or_failed_input(spark, tmp_path):
     assert sorted(r.x for r in sinks.read_current(spark, target).collect()) == [3, 4]
 
 
+def test_published_name_shows_only_current_rows(spark, tmp_path):
+    target, name = str(tmp_path / "table"), f"shown_{tmp_path.name}"
+    rows = spark.range(5).withColumnRenamed("id", "x")
+    for kept in ("x >= 0", "x > 2", "x = 1"):
+        sinks.overwrite_table(rows.where(kept), target)
+        sinks.publish(spark, target, name)
+        assert spark.table(name).count() == rows.where(kept).count()
+    failing = rows.select(F.when(F.col("x") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("x")).alias("x"))
+    assert sinks.overwrite_table(failing, target).status == "failed"
+    assert [r.x for r in spark.table(name).collect()] == [1]
+    assert len(sinks.replaced_versions(spark, target, keep=1)) == 2
+    spark.sql(f"DROP VIEW {name}")
+
+
+def test_saved_tables_are_not_sorted_first(spark):
+    plan = jobs.unsorted(spark.range(9).orderBy("id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" not in plan
+
+
 def test_reloading_a_gameweek_leaves_one_copy(spark, tmp_path):
     target = str(tmp_path / "weekly")
     rows = spark.createDataFrame(

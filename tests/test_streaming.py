@@ -4,6 +4,9 @@ pass over all landed files."""
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from leaguelake.streaming import live
 from tests.support import assert_same_rows, duck_query, spark_rows
@@ -33,6 +36,25 @@ def test_upsert_resumes_after_stop(spark, odd_root, tmp_path):
     assert_same_rows(spark_rows(again), expected)
 
 
+def test_upsert_survives_a_stop_inside_a_batch_write(spark, odd_root, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    _land(pq.read_table(f"{odd_root}/raw_live_elements.parquet"), landing, [0, 1, 2])
+    target, checkpoint = str(tmp_path / "weekly"), str(tmp_path / "ckpt")
+    whole, batches = live.newest_rows, []
+
+    def stops_in_second_batch(df):
+        batches.append(df)
+        lost = F.when(F.col("id") % 7 == 3, F.raise_error(F.lit("stopped"))).otherwise(F.col("id"))
+        return whole(df).withColumn("id", lost) if len(batches) == 2 else whole(df)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(live, "newest_rows", stops_in_second_batch)
+        with pytest.raises(StreamingQueryException):
+            live.live_stats_upsert(spark, str(landing), target, checkpoint, max_files_per_trigger=1)
+    got = live.live_stats_upsert(spark, str(landing), target, checkpoint, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(got), duck_query(odd_root, live.LIVE_STATS_UPSERT_STREAM_SQL))
+
+
 def test_hourly_volume_counts_each_row_once_across_restarts(spark, odd_root, tmp_path):
     table = pq.read_table(f"{odd_root}/raw_live_elements.parquet")
     landing = tmp_path / "landing"
