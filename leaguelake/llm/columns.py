@@ -30,16 +30,19 @@ def word_count(name: str = "text") -> Column:
     return F.regexp_count(text_or_empty(name), F.lit(WORD)).cast("long")
 
 
-def text_slices(texts: pa.Array, size: int = 2 << 20) -> Iterator[list]:
-    """The values of a batch in order, in lists of about ``size`` bytes, to keep few Python objects at a time.
-
-    A value larger than that has a list of its own.
-    """
+def slice_bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Start and stop of runs of about ``size`` bytes; a value larger than that is a run of its own."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
-        yield texts.slice(start, stop - start).to_pylist()
+        yield start, stop
         start = stop
+
+
+def text_slices(texts: pa.Array, size: int = 2 << 20) -> Iterator[list]:
+    """The values of a batch in order, in lists of about ``size`` bytes, to keep few Python objects at a time."""
+    for start, stop in slice_bounds(texts, size):
+        yield texts.slice(start, stop - start).to_pylist()

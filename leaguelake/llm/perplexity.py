@@ -5,22 +5,26 @@ character code after another, so contexts and shorter n-grams are shifts and
 masks of their keys, and all counts, contexts and back-off weights meet in joins
 on those keys, sharded like any other table.
 
-Documents are scored in memory-sized blocks. Each block asks only for the
-distinct n-grams it holds, so what moves is a fraction of the text, and no task
-or broadcast ever holds the whole model.
+Documents are packed where they are read into compressed blocks of bounded size,
+each listing the distinct n-grams it holds. Later steps read those lists or move
+the packed blocks, so the texts themselves never shuffle, and no task or
+broadcast ever holds the whole model.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from leaguelake.llm.columns import spare_name, text_or_empty, text_slices
-from leaguelake.session import shared_dir
+from leaguelake.llm.columns import slice_bounds, spare_name, text_slices
+from leaguelake.session import fresh_path
 
 ORDER, CODE_BITS = 4, 16
 BLOCK_BYTES = 32 << 20
@@ -50,12 +54,6 @@ def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(at, np.concatenate(counts)).astype(np.int64)
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, counts = _counted(batch.column(0))
-        yield pa.RecordBatch.from_pydict({"gram": keys, "n": counts})
-
-
 def _suffix(order: int) -> Column:
     return F.col("gram").bitwiseAND(F.lit((1 << (CODE_BITS * order)) - 1))
 
@@ -71,10 +69,40 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.05), i + 0.95) for i, d in enumerate(found)]
 
 
-def gram_counts(trusted: DataFrame, text: str = "text") -> DataFrame:
+def pack_blocks(docs: DataFrame, text: str = "text", trusted: str = "trusted", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` as compressed blocks of about ``block_bytes`` of text, written to the shared folder.
+
+    Each block has its rows (``packed``), the distinct n-grams of all its texts
+    (``grams``) and those of its trusted texts with their counts (``counted``, ``counts``).
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slice_bounds(batch.column(text), block_bytes):
+                rows = batch.slice(start, stop - start)
+                good = pc.fill_null(rows.column(trusted), False)
+                counted, counts = _counted(rows.column(text).filter(good))
+                others, _ = _counted(rows.column(text).filter(pc.invert(good)))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(rows)
+                packed = sink.getvalue().to_pybytes()
+                yield pa.RecordBatch.from_pydict({
+                    "block": [zlib.crc32(packed)], "packed": [packed], "grams": [np.union1d(counted, others)],
+                    "counted": [counted], "counts": [counts]})
+
+    path = fresh_path(docs.sparkSession, "text-blocks")
+    blocks = docs.mapInArrow(
+        pack, "block long, packed binary, grams array<long>, counted array<long>, counts array<long>")
+    # Readers hold a whole row group at once, so a group has few blocks.
+    blocks.write.option("parquet.block.size", BLOCK_BYTES).parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def gram_counts(blocks: DataFrame) -> DataFrame:
     """(gram, n) over all trusted texts."""
-    return trusted.select(text_or_empty(text)).mapInArrow(_count_batches, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n"))
+    return blocks.select(F.explode(F.arrays_zip("counted", "counts")).alias("found")).groupBy(
+        F.col("found.counted").alias("gram")).agg(F.sum("found.counts").alias("n"))
 
 
 def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
@@ -108,37 +136,34 @@ def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def score_perplexity(
-    docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, text: str = "text", trusted: str = "trusted", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """(doc_id, text_key, perplexity) of every row, by the model of the ``trusted`` texts.
+    """Every row's columns but ``text``, with its ``perplexity`` by the model of the rows marked ``trusted``.
 
-    ``text_key`` is a hash of the text. Texts without any character but white space,
-    null ones too, have a null perplexity.
+    A null mark means not trusted. Texts without any character but white space, null
+    ones too, have a null perplexity. A column ``perplexity`` of ``docs`` is replaced.
     """
-    shared_dir(docs.sparkSession)
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    rows = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text")).withColumn(
-        "text_key", F.xxhash64("text")
-    ).withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1 + total // block_bytes)))
-
-    def distinct_grams(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        grams, _ = _counted(block.column("text").combine_chunks())
-        return pa.table({"block": np.full(len(grams), key[0].as_py(), np.int64), "gram": grams})
-
-    held = rows.groupBy("block").applyInArrow(distinct_grams, "block long, gram long").checkpoint()
-    answers = held.join(log_probabilities(gram_counts(trusted, text).checkpoint(), held.select("gram").distinct().checkpoint()), "gram")
-
-    def score(block: pa.Table, model: pa.Table) -> pa.Table:
-        model = model.sort_by("gram")
-        grams, log_p = model.column("gram").to_numpy(), model.column("log_p").to_numpy()
-        found = []
-        for value in (t for chunk in block.column("text").chunks for part in text_slices(chunk) for t in part):
-            readable = bool(value) and not value.isspace()
-            found.append(float(np.exp(-log_p[np.searchsorted(grams, gram_keys(value))].mean())) if readable else None)
-        return block.select(["doc_id", "text_key"]).append_column("perplexity", pa.array(found, pa.float64()))
-
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, "doc_id long, text_key long, perplexity double")
+    docs = docs.drop("perplexity")
+    blocks = pack_blocks(docs, text, trusted, block_bytes)
+    held = blocks.select(F.col("block").alias("holder"), F.explode("grams").alias("gram"))
+    model = log_probabilities(gram_counts(blocks).checkpoint(), held.select("gram").distinct().checkpoint())
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("gram")
+        grams, log_p = answers.column("gram").to_numpy(), answers.column("log_p").to_numpy()
+        scored = []
+        for packed in block.column("packed"):  # more than one only if blocks are equal or their checksums are
+            rows = pa.ipc.open_stream(packed.as_buffer()).read_all()
+            found = []
+            for value in (t for chunk in rows.column(text).chunks for part in text_slices(chunk) for t in part):
+                readable = bool(value) and not value.isspace()
+                found.append(float(np.exp(-log_p[np.searchsorted(grams, gram_keys(value))].mean())) if readable else None)
+            scored.append(rows.drop_columns([text]).append_column("perplexity", pa.array(found, pa.float64())))
+        return pa.concat_tables(scored)
+
+    kept = [field for field in docs.schema if field.name != text]
+    return blocks.select("block", "packed").groupBy("block").cogroup(held.join(model, "gram").groupBy("holder")).applyInArrow(
+        score, StructType([*kept, StructField("perplexity", DoubleType())]))
 
 
 def judge_quality(scored: DataFrame, quantile: float = 0.99, lang: str = "lang") -> DataFrame:
