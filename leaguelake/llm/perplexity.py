@@ -6,13 +6,14 @@ masks of their keys, and all counts, contexts and back-off weights meet in joins
 on those keys, sharded like any other table.
 
 Documents are packed where they are read into compressed blocks of bounded size,
-each listing the distinct n-grams it holds. Later steps read those lists or move
-the packed blocks, so the texts themselves never shuffle, and no task or
-broadcast ever holds the whole model.
+each listing the distinct n-grams and the ids it holds. The blocks lie in a table
+bucketed by block, so trusted ids and n-gram chances travel to them: no text
+ever shuffles, and no task or broadcast ever holds the whole model.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from leaguelake.llm.columns import slice_bounds, spare_name, text_slices
-from leaguelake.session import fresh_path
+from leaguelake.session import shared_dir
 
 ORDER, CODE_BITS = 4, 16
 BLOCK_BYTES = 32 << 20
@@ -69,40 +70,60 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.05), i + 0.95) for i, d in enumerate(found)]
 
 
-def pack_blocks(docs: DataFrame, text: str = "text", trusted: str = "trusted", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` as compressed blocks of about ``block_bytes`` of text, written to the shared folder.
+def pack_blocks(
+    docs: DataFrame, table: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``docs`` as compressed blocks of about ``block_bytes`` of text, saved as a new ``table`` bucketed by ``block``.
 
-    Each block has its rows (``packed``), the distinct n-grams of all its texts
-    (``grams``) and those of its trusted texts with their counts (``counted``, ``counts``).
+    Each block has its rows (``packed``), their ids and the distinct n-grams of their texts.
     """
+    spark = docs.sparkSession
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slice_bounds(batch.column(text), block_bytes):
                 rows = batch.slice(start, stop - start)
-                good = pc.fill_null(rows.column(trusted), False)
-                counted, counts = _counted(rows.column(text).filter(good))
-                others, _ = _counted(rows.column(text).filter(pc.invert(good)))
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                     stream.write_batch(rows)
                 packed = sink.getvalue().to_pybytes()
                 yield pa.RecordBatch.from_pydict({
-                    "block": [zlib.crc32(packed)], "packed": [packed], "grams": [np.union1d(counted, others)],
-                    "counted": [counted], "counts": [counts]})
+                    "block": [zlib.crc32(packed)], "packed": [packed], "ids": [rows.column(doc_id).to_pylist()],
+                    "grams": [_counted(rows.column(text))[0]]})
 
-    path = fresh_path(docs.sparkSession, "text-blocks")
-    blocks = docs.mapInArrow(
-        pack, "block long, packed binary, grams array<long>, counted array<long>, counts array<long>")
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    # With fewer buckets than shuffle partitions, Spark would deal the blocks out again.
+    buckets = max(1 + total // block_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ids = docs.schema[doc_id].dataType.simpleString()
     # Readers hold a whole row group at once, so a group has few blocks.
-    blocks.write.option("parquet.block.size", BLOCK_BYTES).parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    docs.mapInArrow(pack, f"block long, packed binary, ids array<{ids}>, grams array<long>").write.option(
+        "parquet.block.size", BLOCK_BYTES).bucketBy(buckets, "block").saveAsTable(table, format="parquet")
+    return spark.read.table(table)
+
+
+def _unpacked(blocks: pa.Table) -> Iterator[pa.Table]:
+    """The rows of one key's blocks; there are several only if they or their checksums are equal."""
+    for packed in blocks.column("packed"):
+        yield pa.ipc.open_stream(packed.as_buffer()).read_all()
+
+
+def gram_counts(blocks: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(gram, n) over the texts of all rows whose id is in ``trusted``."""
 
+    def count(block: pa.Table, good: pa.Table) -> pa.Table:
+        keys, counts = [NONE], [NONE]
+        for rows in _unpacked(block) if len(good) else ():
+            chosen = rows.filter(pc.is_in(rows.column(doc_id), good.column("id").combine_chunks()))
+            for texts in chosen.column(text).chunks:
+                found, n = _counted(texts)
+                keys.append(found)
+                counts.append(n)
+        return pa.table({"gram": np.concatenate(keys), "n": np.concatenate(counts)})
 
-def gram_counts(blocks: DataFrame) -> DataFrame:
-    """(gram, n) over all trusted texts."""
-    return blocks.select(F.explode(F.arrays_zip("counted", "counts")).alias("found")).groupBy(
-        F.col("found.counted").alias("gram")).agg(F.sum("found.counts").alias("n"))
+    good = blocks.select(F.col("block").alias("holder"), F.explode("ids").alias("id")).join(
+        trusted.select(F.col(doc_id).alias("id")), "id", "left_semi")
+    return blocks.select("block", "packed").groupBy("block").cogroup(good.groupBy("holder")).applyInArrow(
+        count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
@@ -136,24 +157,22 @@ def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def score_perplexity(
-    docs: DataFrame, text: str = "text", trusted: str = "trusted", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Every row's columns but ``text``, with its ``perplexity`` by the model of the rows marked ``trusted``.
+    """Every row's columns but ``text``, with its ``perplexity`` by the model of the rows whose id is in ``trusted``.
 
-    A null mark means not trusted. Texts without any character but white space, null
-    ones too, have a null perplexity. A column ``perplexity`` of ``docs`` is replaced.
+    Texts without any character but white space, null ones too, have a null
+    perplexity. A column ``perplexity`` of ``docs`` is replaced. The result is
+    checkpointed, and the table of packed blocks is dropped again.
     """
-    docs = docs.drop("perplexity")
-    blocks = pack_blocks(docs, text, trusted, block_bytes)
-    held = blocks.select(F.col("block").alias("holder"), F.explode("grams").alias("gram"))
-    model = log_probabilities(gram_counts(blocks).checkpoint(), held.select("gram").distinct().checkpoint())
+    spark, docs = docs.sparkSession, docs.drop("perplexity")
+    shared_dir(spark)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("gram")
         grams, log_p = answers.column("gram").to_numpy(), answers.column("log_p").to_numpy()
         scored = []
-        for packed in block.column("packed"):  # more than one only if blocks are equal or their checksums are
-            rows = pa.ipc.open_stream(packed.as_buffer()).read_all()
+        for rows in _unpacked(block):
             found = []
             for value in (t for chunk in rows.column(text).chunks for part in text_slices(chunk) for t in part):
                 readable = bool(value) and not value.isspace()
@@ -162,8 +181,17 @@ def score_perplexity(
         return pa.concat_tables(scored)
 
     kept = [field for field in docs.schema if field.name != text]
-    return blocks.select("block", "packed").groupBy("block").cogroup(held.join(model, "gram").groupBy("holder")).applyInArrow(
-        score, StructType([*kept, StructField("perplexity", DoubleType())]))
+    table = f"text_blocks_{uuid.uuid4().hex}"
+    try:
+        blocks = pack_blocks(docs, table, doc_id, text, block_bytes)
+        held = blocks.select(F.col("block").alias("holder"), F.explode("grams").alias("gram"))
+        counts = gram_counts(blocks, trusted, doc_id, text).checkpoint()
+        model = log_probabilities(counts, held.select("gram").distinct().checkpoint())
+        return blocks.select("block", "packed").groupBy("block").cogroup(
+            held.join(model, "gram").groupBy("holder")
+        ).applyInArrow(score, StructType([*kept, StructField("perplexity", DoubleType())])).checkpoint()
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def judge_quality(scored: DataFrame, quantile: float = 0.99, lang: str = "lang") -> DataFrame:

@@ -97,9 +97,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of the texts labelled good, and whether it is kept."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
-    marked = docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").fillna(False, "trusted")
-    scored = perplexity.score_perplexity(marked).checkpoint()  # read for the thresholds and for the verdicts
-    return perplexity.judge_quality(scored).select("doc_id", "lang", "perplexity", "threshold", "keep")
+    scored = perplexity.score_perplexity(docs, good)
+    marked = scored.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").fillna(False, "trusted")
+    return perplexity.judge_quality(marked).select("doc_id", "lang", "perplexity", "threshold", "keep")
 
 
 def training_shards(spark: SparkSession, root: str) -> DataFrame:

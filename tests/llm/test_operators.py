@@ -139,18 +139,20 @@ def test_lexicon_is_learned_folded_and_excused(spark):
 
 def test_perplexity_is_lower_for_familiar_text(spark, odd):
     good = spark.createDataFrame([(i, "the cat sat on the mat and the dog sat there") for i in range(10, 19)],
-                                 "doc_id long, text string").withColumn("trusted", F.lit(True))
+                                 "doc_id long, text string")
     tests = spark.createDataFrame([(1, "the dog sat on the cat"), (2, "zq xv jjk wpq"), (3, None), (3, None)],
-                                  "doc_id long, text string").withColumn("trusted", F.lit(None).cast("boolean"))
+                                  "doc_id long, text string")
     for block_bytes in (10, 1 << 20):
-        rows = perplexity.score_perplexity(tests.union(good), block_bytes=block_bytes).collect()
+        rows = perplexity.score_perplexity(tests.union(good), good, block_bytes=block_bytes).collect()
         found = {r.doc_id: r.perplexity for r in rows}
         assert found[1] < found[2] and found[3] is None and len(rows) == 13
-    marked = odd.withColumns({"trusted": F.col("doc_id") == 3, "perplexity": F.lit("old"), "block": F.lit(0)})
-    scored = perplexity.score_perplexity(marked)
-    assert scored.columns == ["doc_id", "source", "size", "trusted", "block", "perplexity"] and scored.count() == len(ODD)
-    assert perplexity.score_perplexity(marked.limit(0)).count() == 0
-    counts = perplexity.gram_counts(perplexity.pack_blocks(good))
+    clashing = odd.withColumns({"perplexity": F.lit("old"), "block": F.lit(0)})
+    scored = perplexity.score_perplexity(clashing, odd)
+    assert scored.columns == ["doc_id", "source", "size", "block", "perplexity"] and scored.count() == len(ODD)
+    assert perplexity.score_perplexity(clashing.limit(0), good).count() == 0
+    blocks = perplexity.pack_blocks(good, "blocks_of_one_test")
+    counts = perplexity.gram_counts(blocks, good).checkpoint()
+    spark.sql("DROP TABLE blocks_of_one_test")
     codes = [(ord("t") << 48) + (ord("h") << 32) + (ord("e") << 16) + c for c in range(1 << 16)]
     asked = spark.createDataFrame([(c - (1 << 64) if c >> 63 else c,) for c in codes], "gram long")
     total = perplexity.log_probabilities(counts, asked).agg(F.sum(F.exp("log_p"))).first()[0]
