@@ -19,8 +19,9 @@ from leaguelake.session import shared_dir
 
 ASSIGN, ACCESS, HEX, LOGIN, BLOB, ENDPOINT = KINDS = ("assign", "access", "hex", "login", "blob", "endpoint")
 VALUE = r"""["']?\x20*[:=]\x20*["']?"""
+ASSIGNED = "[A-Za-z0-9+/_.=-]"
 PATTERNS = {
-    ASSIGN: rf"(?i:password|passwd|secret|token|api_?key){VALUE}([A-Za-z0-9+/_.=-]+)",
+    ASSIGN: rf"(?i:password|passwd|secret|token|api_?key){VALUE}({ASSIGNED}+)",
     ACCESS: r"(AKIA[A-Z0-9]{16,})",
     HEX: r"([0-9a-f]{24,})",
     LOGIN: rf"(?i:\buser(?:name)?|\blogin|\bclient_?id|\baccount){VALUE}([A-Za-z0-9@._-]+)",
@@ -28,7 +29,7 @@ PATTERNS = {
     ENDPOINT: r"""((?i:https?|jdbc:[a-z0-9]+|s3|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+)""",
 }
 SHORTEST_ASSIGNED = 6
-ANY_PART = "|".join([r"(?i:password|passwd|secret|token|api_?key|user|login|client_?id|account)" + VALUE + "[A-Za-z0-9]",
+ANY_PART = "|".join([r"(?i:password|passwd|secret|token|api_?key|user|login|client_?id|account)" + VALUE + ASSIGNED,
                      "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}", PATTERNS[BLOB], PATTERNS[ENDPOINT]])
 ROLES = {ASSIGN: "secret", HEX: "secret", BLOB: "secret", ACCESS: "identifier", LOGIN: "identifier", ENDPOINT: "endpoint"}
 # What must stand within the scope of a weak candidate.

@@ -89,6 +89,16 @@ def test_secrets_in_code_points_and_weak_parts_only_together(spark):
     assert clean[0] == "é password: abc [REDACTED]' [REDACTED]" and clean[3] == texts[3] and clean[4] is None
 
 
+def test_assigned_secrets_may_start_with_any_sign(spark):
+    # Credentials made up for this test; each is the only secret of its text.
+    texts = [f"the password={sign}abcdef" for sign in "a7+/_.=-"] + ["api_key==abcdef", "secret: /run/keys/db"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.text: [(credentials.KINDS[s.kind], s.start, s.end) for s in r.secret_spans]
+             for r in credentials.find_secrets(docs).collect()}
+    assert found == {t: [("assign", 4 if t.startswith("the ") else 0, len(t))] for t in texts}
+    assert {r.text for r in credentials.redact_secrets(docs).collect()} == {"the [REDACTED]", "[REDACTED]"}
+
+
 def test_shards_hold_every_row_once(odd):
     for bucket_bytes in (50, 1 << 20):
         rows = sharding.shuffle_rows(odd, 3, bucket_bytes=bucket_bytes).collect()
