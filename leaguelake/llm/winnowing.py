@@ -18,6 +18,7 @@ from leaguelake.llm.columns import text_or_empty, text_slices
 BASE = np.uint64(0x100000001B3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FINGERPRINT = "hashes array<long>, positions array<int>"
+BATCH_BYTES = 8 << 20
 
 
 def winnow_text(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,12 +50,16 @@ def winnow_text(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarr
     return hashes[kept].view(np.int64), kept
 
 
-def winnow(docs: DataFrame, columns: dict[str, str], gram: int = 16, window: int = 64) -> DataFrame:
+def winnow(docs: DataFrame, columns: dict[str, str], gram: int = 8, window: int = 16) -> DataFrame:
     """Add fingerprints: ``columns`` names the text column of each new one.
 
     A fingerprint is a struct of kept ``hashes`` and ``positions``. Null texts count
-    as empty and have empty arrays; equal texts have equal fingerprints.
+    as empty and have empty arrays; equal texts have equal fingerprints. By default
+    a shared passage of 23 characters is sure to show, so that short texts count too.
+    The session's Arrow batches are set to ``BATCH_BYTES``, as fingerprints take about
+    as much memory as their texts.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
     @F.arrow_udf(FINGERPRINT)
     def of(texts: pa.Array) -> pa.Array:

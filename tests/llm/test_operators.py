@@ -134,6 +134,14 @@ def test_winnowing_keeps_the_rightmost_minimum_of_each_window():
         assert kept.tolist() == sorted({min(w, key=lambda i: (every[i], -i)) for w in windows})
 
 
+def test_short_texts_share_a_fingerprint_with_their_edited_copies(spark):
+    rng = np.random.default_rng(6)
+    halves = [["".join(rng.choice(list("abcdefgh "), n)) for _ in range(3)] for n in range(23, 80)]
+    pairs = spark.createDataFrame([(a + b, a + c) for a, b, c in halves], "text string, edited string")
+    prints = winnowing.winnow(pairs, {"own": "text", "other": "edited"})
+    assert prints.where(winnowing.likeness("own", "other") == 0).isEmpty()
+
+
 def test_lexicon_is_learned_folded_and_excused(spark):
     # Insults and labels made up for this test.
     rows = [(i, f"word{i} " * 5 + ("you blorker and blorkish" if i % 2 else "nice day"), i % 2) for i in range(60)]
