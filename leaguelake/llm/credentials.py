@@ -3,7 +3,7 @@
 Strong secrets (assigned passwords and tokens, access identifiers, long hex
 keys) are reported wherever they stand. Weak candidates (logins, 40-character
 blobs, endpoints) say little alone: an interval join links the parts of a text
-that stand within one scope of each other, and a weak candidate is reported only
+with at most one scope between them, and a weak candidate is reported only
 when the parts that complement it are there.
 
 A text's parts depend on the text alone, so copies of a text are worked on once.
@@ -72,21 +72,24 @@ def find_parts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def link_parts(parts: DataFrame, scope: int = 200) -> DataFrame:
-    """The parts to report: all strong ones, and weak ones whose complements start within ``scope``.
+    """The parts to report: all strong ones, and weak ones with no more than ``scope`` between them and their complements.
 
-    Each text is cut into stretches as long as a scope. Per stretch and role only
-    the first and last place count, so a candidate meets at most three stretches
-    and the join stays linear however many parts a text has.
+    Each text is cut into stretches as long as a scope, and a part stands in every
+    stretch that it covers. Per stretch and role only the first start and the last
+    end count, and a candidate meets the stretches it covers and one on either
+    side, so the join stays linear however many parts a text has.
     """
+
+    def stretches_of(before: int, after: int) -> Column:
+        first, last = (F.floor(F.col(c) / scope) for c in ("start", "end"))
+        return F.explode(F.sequence(first - before, last + after)).alias("stretch")
+
     role = F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (i, ROLES[k])]), F.col("kind"))
-    placed = parts.withColumn("role", role).withColumn("stretch", F.floor(F.col("start") / scope))
-    stretches = placed.groupBy("text_key", "stretch", "role").agg(
-        F.min("start").alias("first"), F.max("start").alias("last")
-    ).withColumnRenamed("role", "found_role")
+    stretches = parts.select("text_key", "start", "end", role.alias("found_role"), stretches_of(0, 0)).groupBy(
+        "text_key", "stretch", "found_role").agg(F.min("start").alias("first"), F.max("end").alias("last"))
     weak = F.col("kind").isin([KINDS.index(k) for k in NEEDS])
-    candidates = placed.where(weak).select("text_key", "kind", "start", "end", F.explode(F.array(
-        F.col("stretch") - 1, F.col("stretch"), F.col("stretch") + 1)).alias("stretch"))
-    within = (F.col("last") >= F.col("start") - scope) & (F.col("first") <= F.col("start") + scope)
+    candidates = parts.where(weak).select("text_key", "kind", "start", "end", stretches_of(1, 1))
+    within = (F.col("last") >= F.col("start") - scope) & (F.col("first") <= F.col("end") + scope)
     roles = candidates.join(stretches, ["text_key", "stretch"]).where(within).groupBy(
         "text_key", "kind", "start", "end").agg(F.collect_set("found_role").alias("roles"))
     complete = F.lit(False)

@@ -99,6 +99,33 @@ def test_assigned_secrets_may_start_with_any_sign(spark):
     assert {r.text for r in credentials.redact_secrets(docs).collect()} == {"the [REDACTED]", "[REDACTED]"}
 
 
+def test_weak_parts_count_by_the_gap_to_their_complements(spark):
+    # Credentials made up for this test.
+    long = "token=" + "Zx9" * 200
+    texts = [f"{long}\nlogin: someone\nhttps://store.example/x", f"https://store.example/{'x' * 900} login: someone {long}"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.text: [credentials.KINDS[s.kind] for s in r.secret_spans] for r in credentials.find_secrets(docs).collect()}
+    assert found == {texts[0]: ["assign", "login", "endpoint"], texts[1]: ["endpoint", "login", "assign"]}
+
+    rng = np.random.default_rng(5)
+    parts = []
+    for text in range(60):
+        for kind in range(len(credentials.KINDS)):
+            at = int(rng.integers(0, 60))
+            for _ in range(rng.integers(0, 4)):
+                size = int(rng.integers(1, 40))
+                parts.append((str(text), kind, at, at + size))
+                at += size + int(rng.integers(0, 60))
+
+    def complete(part):
+        key, kind, start, end = part
+        near = {credentials.ROLES[credentials.KINDS[k]] for t, k, s, e in parts if t == key and max(s - end, start - e) <= 10}
+        return near >= set(credentials.NEEDS.get(credentials.KINDS[kind], []))
+
+    table = spark.createDataFrame(parts, "text_key string, kind int, start long, end long")
+    assert sorted(map(tuple, credentials.link_parts(table, 10).collect())) == sorted(filter(complete, parts))
+
+
 def test_shards_hold_every_row_once(odd):
     for bucket_bytes in (50, 1 << 20):
         rows = sharding.shuffle_rows(odd, 3, bucket_bytes=bucket_bytes).collect()
