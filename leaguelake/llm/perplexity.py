@@ -197,7 +197,8 @@ def score_perplexity(
 def judge_quality(scored: DataFrame, quantile: float = 0.99, lang: str = "lang") -> DataFrame:
     """Add ``threshold`` and ``keep``: whether the perplexity is within its language's quantile.
 
-    ``scored`` has ``perplexity`` and ``trusted`` (boolean). The quantile is that of
+    ``scored`` has ``perplexity`` and ``trusted`` (boolean), best set for texts that
+    the model has not counted. The quantile is that of
     the language's trusted texts; languages without any, null included, take the
     one of all trusted texts. Rows without a perplexity are not kept.
     """

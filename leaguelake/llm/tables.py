@@ -94,11 +94,20 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Perplexity of every document under a model of the texts labelled good, and whether it is kept."""
+    """Perplexity of every document under a model of the texts labelled good, and whether it is kept.
+
+    Texts score better under a model that has counted them. So the thresholds come
+    from two tenths of the good texts, which the model leaves out; one more tenth
+    serves neither and is there for testing. Too few good texts for that serve both.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
-    scored = perplexity.score_perplexity(docs, good)
-    marked = scored.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left").fillna(False, "trusted")
+    tenth = F.crc32(F.col("doc_id").cast("string")) % 10
+    counted, judges = good.where(tenth > 2), good.where(tenth < 2)
+    if counted.isEmpty() or judges.isEmpty():
+        counted = judges = good
+    scored = perplexity.score_perplexity(docs, counted)
+    marked = scored.join(judges.withColumn("trusted", F.lit(True)), "doc_id", "left").fillna(False, "trusted")
     return perplexity.judge_quality(marked).select("doc_id", "lang", "perplexity", "threshold", "keep")
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaguelake.llm import bpe, credentials, mixing, perplexity, sharding, simhash, toxicity, url_rules
-from leaguelake.llm import vector_search, winnowing
+from leaguelake.llm import tables, vector_search, winnowing
 
 SCHEMA = "doc_id long, text string, source string, size string"
 ODD = [(1, "", "a", "x"), (2, None, None, None), (None, "one two three", "a", "x"), (3, "same words here again", "b", "x"),
@@ -182,6 +182,14 @@ def test_lexicon_is_learned_folded_and_excused(spark):
     assert [toxicity.matched_weight(t, plain) for t in ("Tr4sh!", "a trash can", "eurotrash")] == [1.0, 0.0, 0.0]
 
 
+def test_unseen_good_texts_are_kept_like_the_labelled_ones(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    docs = [(i, "".join(rng.choice(list("abcdefghijklmnop "), 80)), "en") for i in range(400)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(300).selectExpr("id as doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert tables.document_quality(spark, str(tmp_path)).where("doc_id >= 300 and keep").count() >= 90
+
+
 def test_perplexity_is_lower_for_familiar_text(spark, odd):
     good = spark.createDataFrame([(i, "the cat sat on the mat and the dog sat there") for i in range(10, 19)],
                                  "doc_id long, text string")
