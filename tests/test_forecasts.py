@@ -72,6 +72,20 @@ def test_match_outcomes_learn_rating_signal(spark):
     assert list(upcoming.fixture_id) == [9001]
 
 
+def test_few_matches_already_tell_strong_teams_from_weak_ones(spark):
+    # Made-up start of a season: team 1 wins, team 4 loses, 2 and 3 draw.
+    team = spark.createDataFrame([(t, *[6 - t] + [1500 - 100 * t] * 6) for t in range(1, 5)], "team_id long, strength long, " + ", ".join(
+        f"strength_{part}_{side} long" for part in ("overall", "attack", "defence") for side in ("home", "away")))
+    results = [(1, 4, 3, 0), (4, 1, 0, 2), (2, 3, 1, 1), (1, 3, 2, 0), (3, 1, 0, 1), (2, 4, 1, 0)]
+    rows = [(i, 1, True, hs, as_, h, a, 3, 3) for i, (h, a, hs, as_) in enumerate(results)]
+    rows += [(90, 2, False, None, None, 1, 4, 3, 3), (91, 2, False, None, None, 4, 1, 3, 3)]
+    fx = spark.createDataFrame(rows, "fixture_id long, gameweek_id long, is_finished boolean, home_score long, "
+                                     "away_score long, home_team_id long, away_team_id long, "
+                                     "home_difficulty long, away_difficulty long")
+    p = {r.fixture_id: r for r in forecasts.match_outcome_model(fx, team).collect()}
+    assert p[90].p_home > p[91].p_home + 0.1 and p[91].p_away > p[90].p_away + 0.1
+
+
 def test_match_outcomes_stay_near_base_rates_without_signal(spark, mid_root):
     # In the landing tables results do not depend on the ratings, so the
     # cross-validated model must fall back to about the training shares.
