@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelake.llm import (
-    bpe, credentials, mixing, perplexity, sharding, simhash, toxicity, url_rules, vector_search,
+    bpe, byte_bpe, credentials, mixing, perplexity, sharding, simhash, toxicity, url_rules, vector_search,
 )
 from leaguelake.llm.columns import text_or_empty
 from leaguelake.session import fresh_path
 from leaguelake.sources.raw import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.7
 # Host, path and verdict of each rule; subdomains follow their domain's rules.
 URL_RULES = [
@@ -64,6 +65,20 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
+def rank_file(folder: str | None = None) -> bytes:
+    """The byte-level vocabulary's content, from a folder or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
+        return file.read()
+
+
+def byte_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level token count of every document, with digests of its ids and of the bytes decoded from them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return byte_bpe.encode_and_decode(docs, rank_file()).select(
+        "doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded_bytes", 256).alias("decoded_sha256"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix by source weights takes from every document."""
     mixed = mixing.mix_sources(read_table(spark, root, "documents").select("doc_id", "text", "source"))
