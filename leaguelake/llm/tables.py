@@ -1,8 +1,8 @@
 """Jobs over a folder of corpus tables, each taking (spark, root).
 
 ``root`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-toxic, quality), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding)
-as ``<name>.parquet``. The production parameters of every operator are set here.
+toxic, quality), ``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and
+``benchmark`` (item_id, text) as ``<name>.parquet``. The production parameters of every operator are set here.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelake.llm import (
-    bpe, byte_bpe, credentials, mixing, perplexity, sharding, simhash, toxicity, url_rules, vector_search,
+    bpe, byte_bpe, credentials, mixing, perplexity, ranked_search, sharding, simhash, toxicity, url_rules, vector_search,
 )
 from leaguelake.llm.columns import text_or_empty
 from leaguelake.session import fresh_path
@@ -148,3 +148,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings").select(
         "vec_id", vector_search.scaled_components(F.col("embedding")).alias("vector"))
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rare terms."""
+    return ranked_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), 10)
