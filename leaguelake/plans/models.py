@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguelake.plans import (
     fixture_reports, forecasts, ingest, jobs, landed, marts_matches, marts_players, marts_teams, player_history,
-    player_reports, quality, ratings,
+    player_reports, quality, ratings, season_finish, squads,
 )
 from leaguelake.plans.star import Warehouse
 from leaguelake.session import fresh_path, use_utc
@@ -435,6 +435,16 @@ def poisson_team_strength(spark: SparkSession, root: str) -> DataFrame:
     return ratings.poisson_team_strength(wh.fact_fixtures, _leagues(wh))
 
 
+def season_finish_odds(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return season_finish.season_finish_odds(wh.fact_fixtures, _leagues(wh))
+
+
+def best_squad_by_league(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return squads.best_squad_by_league(wh.stg_fact_weekly_stats, wh.raw_players, wh.raw_positions, _leagues(wh))
+
+
 def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return forecasts.match_outcome_model(wh.fact_fixtures, wh.dim_team)

@@ -49,6 +49,13 @@ def test_season_leaders_list_every_known_player(tables):
     assert rows(assists, "player_id", "team_name", "total_assists") == [(1, "Reds", 0), (2, "Reds", 1), (3, "Blues", 3)]
 
 
+def test_stat_lines_of_listed_players_with_names(tables):
+    lines = marts_players.gameweek_player_performance(*tables)
+    assert rows(lines, "gameweek_id", "player_id", "total_points", "player_name", "position", "team_name") == [
+        (1, 1, 7, "Keeper", "GKP", "Reds"), (1, 2, 13, "Striker", "FWD", "Reds"), (1, 3, 9, "Winger", "MID", "Blues"),
+        (2, 1, 2, "Keeper", "GKP", "Reds")]
+
+
 def test_keeper_leaders_list_goalkeepers_only(tables):
     ws, player, _, pos = tables
     assert rows(marts_players.top_saves(ws, player, pos), "player_id", "total_saves") == [(1, 6)]
