@@ -19,7 +19,7 @@ from leaguelake.plans.star import Warehouse
 from leaguelake.session import fresh_path, use_utc
 from leaguelake.sources import sinks
 from leaguelake.sources.raw import RawTables, table_path
-from leaguelake.streaming import live
+from leaguelake.streaming import alerts, live
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -396,6 +396,20 @@ def live_rows_per_hour(spark: SparkSession, root: str) -> DataFrame:
                                    f"{base}/checkpoint")
 
 
+def points_correction_alerts(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    base = fresh_path(spark, "points-alerts")
+    return alerts.points_correction_alerts(
+        spark, table_path(root, "raw_live_elements"), f"{base}/table", f"{base}/checkpoint")
+
+
+def live_fetch_completeness(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    base = fresh_path(spark, "fetch-completeness")
+    return alerts.live_fetch_completeness(
+        spark, table_path(root, "fetch_log"), table_path(root, "raw_live_elements"), f"{base}/table", f"{base}/checkpoint")
+
+
 def fetch_sessions(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = fresh_path(spark, "fetch-sessions")

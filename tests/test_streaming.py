@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from leaguelake.streaming import live
+from leaguelake.streaming import alerts, live
 from tests.support import assert_same_rows, duck_query, spark_rows
 
 
@@ -66,6 +66,34 @@ def test_hourly_volume_counts_each_row_once_across_restarts(spark, odd_root, tmp
     assert_same_rows(spark_rows(got), duck_query(odd_root, live.LIVE_ROWS_PER_HOUR_SQL))
 
 
+def test_alerts_and_completeness_resume_with_documents_out_of_order(spark, odd_root, tmp_path):
+    table, log = pq.read_table(f"{odd_root}/raw_live_elements.parquet"), f"{odd_root}/fetch_log.parquet"
+    landing, target, checkpoint = tmp_path / "landing", str(tmp_path / "kept"), str(tmp_path / "ckpt")
+
+    def run():
+        return (alerts.points_correction_alerts(spark, str(landing), f"{target}/a", f"{checkpoint}/a", 1),
+                alerts.live_fetch_completeness(spark, log, str(landing), f"{target}/b", f"{checkpoint}/b", 1))
+
+    for parts in ([2], [0, 1], []):
+        _land(table, landing, parts)
+        changed, complete = run()
+    assert_same_rows(spark_rows(changed), duck_query(odd_root, alerts.POINTS_CORRECTION_ALERTS_SQL))
+    assert_same_rows(spark_rows(complete), duck_query(odd_root, alerts.LIVE_FETCH_COMPLETENESS_SQL))
+
+
+def test_values_that_stood_exactly_long_enough(spark):
+    import datetime as dt
+
+    start, hour = dt.datetime(2026, 3, 1), dt.timedelta(hours=1)
+    # Made-up readings of one player: hours since the start, fetch and points.
+    readings = [(0, 1, 5), (20, 2, 5), (48, 3, 7), (49, 4, 5), (97, 5, 6), (97, 6, 8), (144, 7, 9)]
+    table = spark.createDataFrame(
+        [(1, 9, start + h * hour, fetch, points) for h, fetch, points in readings], alerts.READINGS)
+    found = alerts.correction_alerts(table).orderBy("fetch_id").collect()
+    assert [(r.fetch_id, r.old_points, r.new_points, r.stood_since) for r in found] == [
+        (3, 5, 7, start), (5, 5, 6, start + 49 * hour)]
+
+
 def _sessions_by_hand(events, gap):
     out = []
     for gw in sorted({g for g, _, _ in events}):
