@@ -37,6 +37,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; only for folders that the caller made in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed_versions(spark: SparkSession, target: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
     fs, p = _fs(spark, target)
