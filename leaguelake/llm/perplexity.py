@@ -13,7 +13,6 @@ ever shuffles, and no task or broadcast ever holds the whole model.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -25,10 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from leaguelake.llm.columns import slice_bounds, spare_name, text_slices
-from leaguelake.session import shared_dir
+from leaguelake.session import fresh_path
+from leaguelake.sources.sinks import remove_folder
 
 ORDER, CODE_BITS = 4, 16
 BLOCK_BYTES = 32 << 20
+# Spark allows 100,000 buckets to a table. Beyond this many, a bucket holds several blocks.
+MAX_BUCKETS = 20_000
 NONE = np.empty(0, np.int64)
 
 
@@ -71,11 +73,13 @@ def _discounts(counts: DataFrame) -> list[float]:
 
 
 def pack_blocks(
-    docs: DataFrame, table: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES,
+    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
-    """``docs`` as compressed blocks of about ``block_bytes`` of text, saved as a new ``table`` bucketed by ``block``.
+    """``docs`` as compressed blocks of about ``block_bytes`` of text, saved as a table bucketed by ``block``.
 
     Each block has its rows (``packed``), their ids and the distinct n-grams of their texts.
+    The table lies at ``path``, a new folder that all machines share, and has its name.
     """
     spark = docs.sparkSession
 
@@ -93,12 +97,17 @@ def pack_blocks(
 
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     # With fewer buckets than shuffle partitions, Spark would deal the blocks out again.
-    buckets = max(1 + total // block_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(min(1 + total // block_bytes, max_buckets), int(spark.conf.get("spark.sql.shuffle.partitions")))
     ids = docs.schema[doc_id].dataType.simpleString()
     # Readers hold a whole row group at once, so a group has few blocks.
     docs.mapInArrow(pack, f"block long, packed binary, ids array<{ids}>, grams array<long>").write.option(
-        "parquet.block.size", BLOCK_BYTES).bucketBy(buckets, "block").saveAsTable(table, format="parquet")
-    return spark.read.table(table)
+        "parquet.block.size", BLOCK_BYTES).bucketBy(buckets, "block").saveAsTable(
+            table_name(path), format="parquet", path=path)
+    return spark.read.table(table_name(path))
+
+
+def table_name(path: str) -> str:
+    return path.rsplit("/", 1)[1].replace("-", "_")
 
 
 def _unpacked(blocks: pa.Table) -> Iterator[pa.Table]:
@@ -157,16 +166,16 @@ def log_probabilities(counts: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def score_perplexity(
-    docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES,
+    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Every row's columns but ``text``, with its ``perplexity`` by the model of the rows whose id is in ``trusted``.
 
     Texts without any character but white space, null ones too, have a null
     perplexity. A column ``perplexity`` of ``docs`` is replaced. The result is
-    checkpointed, and the table of packed blocks is dropped again.
+    checkpointed, and the table of packed blocks in the shared folder is dropped again.
     """
     spark, docs = docs.sparkSession, docs.drop("perplexity")
-    shared_dir(spark)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("gram")
@@ -181,9 +190,9 @@ def score_perplexity(
         return pa.concat_tables(scored)
 
     kept = [field for field in docs.schema if field.name != text]
-    table = f"text_blocks_{uuid.uuid4().hex}"
+    path = fresh_path(spark, "text-blocks")
     try:
-        blocks = pack_blocks(docs, table, doc_id, text, block_bytes)
+        blocks = pack_blocks(docs, path, doc_id, text, block_bytes, max_buckets)
         held = blocks.select(F.col("block").alias("holder"), F.explode("grams").alias("gram"))
         counts = gram_counts(blocks, trusted, doc_id, text).checkpoint()
         model = log_probabilities(counts, held.select("gram").distinct().checkpoint())
@@ -191,7 +200,8 @@ def score_perplexity(
             held.join(model, "gram").groupBy("holder")
         ).applyInArrow(score, StructType([*kept, StructField("perplexity", DoubleType())])).checkpoint()
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"DROP TABLE IF EXISTS {table_name(path)}")
+        remove_folder(spark, path)
 
 
 def judge_quality(scored: DataFrame, quantile: float = 0.99, lang: str = "lang") -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelake.llm.columns import text_or_empty, text_slices
+from leaguelake.llm.columns import spare_name, text_or_empty, text_slices
 from leaguelake.session import shared_dir
 
 # Letters, digits and signs written in place of a Latin letter; i and l count as one letter.
@@ -55,10 +55,10 @@ def _automaton(lexicon: Lexicon):
     from ahocorasick import Automaton
 
     found = Automaton()
-    for phrase in lexicon.exceptions:
-        found.add_word(fold(phrase), (len(phrase), None))
     for entry, weight in lexicon.entries:
         found.add_word(fold(entry), (len(entry), weight))
+    for phrase in lexicon.exceptions:  # replaces an entry of the same spelling
+        found.add_word(fold(phrase), (len(phrase), None))
     found.make_automaton()
     return found
 
@@ -74,35 +74,36 @@ def matched_weight(text: str, lexicon: Lexicon) -> float:
         if first == 0 or not folded[first - 1].isalnum():
             (excused if weight is None else hits).append((first, last, weight))
     best: dict[int, float] = {}
-    for first, last, weight in hits:
-        if not any(a <= first and last <= b for a, b, _ in excused):
+    excused.sort(reverse=True)
+    covered = -1  # the last place of all exception phrases that start up to here
+    for first, last, weight in sorted(hits):
+        while excused and excused[-1][0] <= first:
+            covered = max(covered, excused.pop()[1])
+        if last > covered:
             best[first] = max(weight, best.get(first, 0.0))
     return sum(best.values())
 
 
-def match_lexicon(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
-    """Add ``toxic_weight`` (summed weight of all matches) and ``toxic_words`` (the text's length in words)."""
+def match_lexicon(docs: DataFrame, lexicon: Lexicon, text: str = "text", to: str = "lexicon_match") -> DataFrame:
+    """Add ``to`` with the fields ``weight``, the sum over all matches, and ``words``, the text's length in words."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    @F.arrow_udf("toxic_weight double, toxic_words long")
+    @F.arrow_udf("weight double, words long")
     def match(texts: pa.Array) -> pa.Array:
         found = [(matched_weight(t, shared.value), len(t.split())) for part in text_slices(texts) for t in part]
         weights, words = zip(*found) if found else ((), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(weights, pa.float64()), pa.array(words, pa.int64())], ["toxic_weight", "toxic_words"])
+        return pa.StructArray.from_arrays([pa.array(weights, pa.float64()), pa.array(words, pa.int64())], ["weight", "words"])
 
-    found = docs.withColumn("toxic_weight", match(text_or_empty(text)))
-    return found.withColumns({"toxic_weight": F.col("toxic_weight.toxic_weight"),
-                              "toxic_words": F.col("toxic_weight.toxic_words")})
+    return docs.withColumn(to, match(text_or_empty(text)))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1: the matched weight, set against the length. Null and empty texts match nothing."""
-    found = match_lexicon(docs.drop("toxicity"), lexicon, text)
-    strength = F.lit(lexicon.base) + F.lit(lexicon.by_weight) * F.log1p("toxic_weight") - F.lit(
-        lexicon.by_length) * F.log1p("toxic_words")
-    kept = [F.col(c) for c in docs.columns if c != "toxicity"]
-    return found.select(*kept, (1 / (1 + F.exp(-strength))).alias("toxicity"))
+    docs = docs.drop("toxicity")
+    found = spare_name(docs, "lexicon_match")
+    strength = F.lit(lexicon.base) + F.lit(lexicon.by_weight) * F.log1p(f"{found}.weight") - F.lit(
+        lexicon.by_length) * F.log1p(f"{found}.words")
+    return match_lexicon(docs, lexicon, text, found).select(*docs.columns, (1 / (1 + F.exp(-strength))).alias("toxicity"))
 
 
 def learn_lexicon(
@@ -142,8 +143,8 @@ def learn_lexicon(
         if len(entries) < max_entries and not any(row.entry.startswith(e) or e.startswith(row.entry) for e in entries):
             entries[row.entry] = row.weight
     lexicon = Lexicon(tuple(entries.items()), tuple(exceptions))
-    seen = match_lexicon(known, lexicon).select("toxic_weight", "toxic_words", "toxic").toPandas()
-    return _fit(lexicon, seen["toxic_weight"].to_numpy(), seen["toxic_words"].to_numpy(), seen["toxic"].to_numpy())
+    seen = match_lexicon(known, lexicon).select("lexicon_match.*", "toxic").toPandas()
+    return _fit(lexicon, seen["weight"].to_numpy(), seen["words"].to_numpy(), seen["toxic"].to_numpy())
 
 
 def _word_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leaguelake.llm import bpe, credentials, mixing, perplexity, sharding, simhash, toxicity, url_rules
 from leaguelake.llm import tables, vector_search, winnowing
+from leaguelake.session import fresh_path
 
 SCHEMA = "doc_id long, text string, source string, size string"
 ODD = [(1, "", "a", "x"), (2, None, None, None), (None, "one two three", "a", "x"), (3, "same words here again", "b", "x"),
@@ -179,6 +180,11 @@ def test_lexicon_is_learned_folded_and_excused(spark):
         spark.createDataFrame(tests, "doc_id long, text string"), lexicon).collect()}
     assert scores[1] > 0.7 > max(scores[2], scores[3], scores[4])
     plain = toxicity.Lexicon((("trash", 1.0),))
+    assert toxicity.matched_weight("trash can", toxicity.Lexicon((("trash can", 1.0),))) == 0.0
+    clashing = docs.limit(0).withColumn("toxic_weight", F.lit("own"))
+    assert toxicity.score_toxicity(clashing, lexicon).columns == [*clashing.columns, "toxicity"]
+    assert toxicity.score_toxicity(clashing, lexicon).isEmpty()
+    assert toxicity.score_toxicity(docs.withColumn("toxic_weight", F.lit("own")), lexicon).first().toxic_weight == "own"
     assert [toxicity.matched_weight(t, plain) for t in ("Tr4sh!", "a trash can", "eurotrash")] == [1.0, 0.0, 0.0]
 
 
@@ -190,6 +196,22 @@ def test_unseen_good_texts_are_kept_like_the_labelled_ones(spark, tmp_path):
     assert tables.document_quality(spark, str(tmp_path)).where("doc_id >= 300 and keep").count() >= 90
 
 
+def test_lexicon_matches_inside_exceptions_like_a_search_of_all_pairs():
+    lexicon = toxicity.Lexicon((("trash", 1.0), ("clown", 2.0), ("can of", 4.0)))
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        text = " ".join(rng.choice(["trash", "can", "clown", "fish", "of", "class", "x"], rng.integers(1, 15)))
+        folded = toxicity.fold(text)
+
+        def places(phrase):
+            return [m.start() for m in re.finditer(rf"(?<![^\W_])(?={re.escape(toxicity.fold(phrase))})", folded)]
+
+        excused = [(at, at + len(p)) for p in lexicon.exceptions for at in places(p)]
+        expected = sum(w for entry, w in lexicon.entries for at in places(entry)
+                       if not any(a <= at and at + len(entry) <= b for a, b in excused))
+        assert toxicity.matched_weight(text, lexicon) == expected
+
+
 def test_perplexity_is_lower_for_familiar_text(spark, odd):
     good = spark.createDataFrame([(i, "the cat sat on the mat and the dog sat there") for i in range(10, 19)],
                                  "doc_id long, text string")
@@ -199,13 +221,14 @@ def test_perplexity_is_lower_for_familiar_text(spark, odd):
         rows = perplexity.score_perplexity(tests.union(good), good, block_bytes=block_bytes).collect()
         found = {r.doc_id: r.perplexity for r in rows}
         assert found[1] < found[2] and found[3] is None and len(rows) == 13
+    with_fewer_buckets = perplexity.score_perplexity(tests.union(good), good, block_bytes=10, max_buckets=1).collect()
+    assert sorted(with_fewer_buckets, key=str) == sorted(rows, key=str)
     clashing = odd.withColumns({"perplexity": F.lit("old"), "block": F.lit(0)})
     scored = perplexity.score_perplexity(clashing, odd)
     assert scored.columns == ["doc_id", "source", "size", "block", "perplexity"] and scored.count() == len(ODD)
     assert perplexity.score_perplexity(clashing.limit(0), good).count() == 0
-    blocks = perplexity.pack_blocks(good, "blocks_of_one_test")
+    blocks = perplexity.pack_blocks(good, fresh_path(spark, "blocks-of-one-test"))
     counts = perplexity.gram_counts(blocks, good).checkpoint()
-    spark.sql("DROP TABLE blocks_of_one_test")
     codes = [(ord("t") << 48) + (ord("h") << 32) + (ord("e") << 16) + c for c in range(1 << 16)]
     asked = spark.createDataFrame([(c - (1 << 64) if c >> 63 else c,) for c in codes], "gram long")
     total = perplexity.log_probabilities(counts, asked).agg(F.sum(F.exp("log_p"))).first()[0]
