@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguelake.plans import (
     fixture_reports, forecasts, ingest, jobs, landed, marts_matches, marts_players, marts_teams, player_history,
-    player_reports, quality, ratings, season_finish, squads,
+    player_patterns, player_reports, quality, ratings, season_finish, squads,
 )
 from leaguelake.plans.star import Warehouse
 from leaguelake.session import fresh_path, use_utc
@@ -293,6 +293,23 @@ def player_ownership_trend(spark: SparkSession, root: str) -> DataFrame:
     return player_history.ownership_trend(RawTables(spark, root).raw_player_snapshots)
 
 
+def price_hold_times(spark: SparkSession, root: str) -> DataFrame:
+    return player_history.price_hold_times(RawTables(spark, root).raw_player_snapshots)
+
+
+def player_retention(spark: SparkSession, root: str) -> DataFrame:
+    return player_patterns.player_retention(_wh(spark, root).stg_fact_weekly_stats)
+
+
+def player_form_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return player_patterns.player_form_breaks(_wh(spark, root).stg_fact_weekly_stats)
+
+
+def players_returning_together(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return player_patterns.players_returning_together(wh.stg_fact_weekly_stats, wh.raw_players)
+
+
 def team_totals_as_played(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return player_history.team_totals_as_played(

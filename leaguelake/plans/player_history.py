@@ -62,6 +62,29 @@ def ownership_trend(snapshots: DataFrame) -> DataFrame:
         (F.col("ownership") - four_back).alias("change_over_4"))
 
 
+def price_hold_times(snapshots: DataFrame) -> DataFrame:
+    """How long prices hold after a listing, rise or fall, as a Kaplan-Meier estimate.
+
+    A price that still holds counts as at risk for as long as it has been seen. Only
+    the few different lengths of each kind of start are ordered, never the players.
+    """
+    seen = _once(snapshots.where("now_cost is not null").select("id", "gameweek_id", "now_cost"))
+    before, last = F.lag("now_cost").over(_by_time()), F.max("gameweek_id").over(Window.partitionBy("player_id"))
+    marked = seen.withColumns({"before": before, "last": last}).where("before is null or before != now_cost")
+    ended = F.lead("gameweek_id").over(_by_time())
+    spells = marked.select(
+        F.when(F.col("before").isNull(), "listing").when(F.col("now_cost") > F.col("before"), "rise").otherwise(
+            "fall").alias("started_by"),
+        ended.isNotNull().alias("has_ended"), (F.coalesce(ended, "last") - F.col("gameweek_id")).alias("gameweeks"))
+    lengths = spells.groupBy("started_by", "gameweeks").agg(
+        F.count("*").alias("spells"), F.count_if("has_ended").alias("ended"))
+    at_least = Window.partitionBy("started_by").orderBy(F.desc("gameweeks"))
+    up_to = Window.partitionBy("started_by").orderBy("gameweeks")
+    at_risk = lengths.withColumn("at_risk", F.sum("spells").over(at_least)).where("ended > 0")
+    return at_risk.select("started_by", "gameweeks", "at_risk", "ended",
+                          F.product(1 - F.col("ended") / F.col("at_risk")).over(up_to).alias("share_held"))
+
+
 def team_totals_as_played(ws: DataFrame, snapshots: DataFrame, players: DataFrame) -> DataFrame:
     """Season totals by a player's team at the time, beside the points by current team.
 
@@ -193,3 +216,20 @@ select team_id, gameweek_id, cast(appearance_points as bigint) as appearance_poi
         as bigint) as other_points, cast(total_points as bigint) as total_points
 from q
 """
+
+PRICE_HOLD_TIMES_SQL = """
+with s as (select distinct id, gameweek_id as g, now_cost as c from raw_player_snapshots where now_cost is not null),
+m as (select *, lag(c) over (partition by id order by g) as b, max(g) over (partition by id) as z from s),
+spells as (
+    select case when b is null then 'listing' when c > b then 'rise' else 'fall' end as started_by,
+        coalesce(lead(g) over (partition by id order by g), z) - g as n,
+        lead(g) over (partition by id order by g) is not null as over
+    from m where b is null or b <> c),
+steps as (
+    select e.started_by, e.n, count(*) as ended,
+        (select count(*) from spells r where r.started_by = e.started_by and r.n >= e.n) as at_risk
+    from spells e where e.over group by e.started_by, e.n)
+select started_by, n as gameweeks, at_risk, ended,
+    (select product(1 - f.ended / f.at_risk) from steps f where f.started_by = e.started_by and f.n <= e.n) as share_held
+from steps e
+"""
