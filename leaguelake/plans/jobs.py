@@ -8,6 +8,7 @@ small report or the table it wrote, read back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -140,22 +141,31 @@ def unsorted(df: DataFrame) -> DataFrame:
 
 
 def publish_models(spark: SparkSession, raw_root: str, target_root: str, schema: str) -> DataFrame:
-    """Build the 22 warehouse tables, publish each as ``schema.<model>`` and return their data dictionary.
-
-    Names change only after every table is written, so a failed run leaves all
-    previous rows readable. The dictionary is read back through the published
-    names and is itself published as ``schema.data_dictionary``: one row per
-    model and column with its position, type, and counts of rows and NULLs.
+    """Build the 22 warehouse tables, publish each and return their data dictionary.
+
+    Each model is a plain Parquet folder, ``target_root``/<model>, which any tool can
+    read, and also has the name ``schema``.<model> in the catalog. The folders are
+    replaced by renames after every table is written, so a failed build leaves all previous
+    rows readable; replaced folders are kept under ``_replaced-*``. The dictionary is
+    read back from the published folders and published beside them as
+    ``data_dictionary``: one row per model and column with its position, type, and
+    counts of rows and NULLs.
     """
-    models = [r.model for r in materialize_warehouse(spark, raw_root, target_root).collect()]
+    run = uuid.uuid4().hex[:12]
+    built = f"{target_root}/_built-{run}"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{target_root}'")
-    for model in models:
-        sinks.publish(spark, f"{target_root}/{model}", f"{schema}.{model}")
-    entries = reduce(DataFrame.unionByName, [describe_columns(spark.table(f"{schema}.{m}"), m) for m in models])
-    dictionary = f"{target_root}/data_dictionary"
-    _raise_on_failure("data_dictionary", sinks.overwrite_table(entries, dictionary))
-    sinks.publish(spark, dictionary, f"{schema}.data_dictionary")
-    return spark.table(f"{schema}.data_dictionary")
+
+    def put_in_place(name: str) -> DataFrame:
+        public = f"{target_root}/{name}"
+        sinks.replace_folder(
+            spark, sinks.current_version(spark, f"{built}/{name}"), public, f"{target_root}/_replaced-{run}/{name}")
+        sinks.name_folder(spark, public, f"{schema}.{name}")
+        return spark.read.parquet(public)
+
+    models = [r.model for r in materialize_warehouse(spark, raw_root, built).collect()]
+    entries = reduce(DataFrame.unionByName, [describe_columns(put_in_place(m), m) for m in models])
+    _raise_on_failure("data_dictionary", sinks.overwrite_table(entries, f"{built}/data_dictionary"))
+    return put_in_place("data_dictionary")
 
 
 def describe_columns(table: DataFrame, model: str) -> DataFrame:

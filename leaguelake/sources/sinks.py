@@ -6,9 +6,10 @@ into place only after the job committed (``_SUCCESS``). ``read_current`` takes
 the newest committed version, so it sees either the old or the new rows, never
 a mix, and a failed or empty write leaves the old version current.
 
-Readers without this library use a name: ``publish`` points a catalog view at
-the current version, as the last step. The version folders are hidden from
-Spark's file listing, so reading the table's folder itself never mixes versions.
+The version folders are hidden from Spark's file listing, so reading the table's
+folder itself never mixes versions. For readers without this library,
+``replace_folder`` puts a plain Parquet folder in place and ``name_folder`` gives it
+a name in the catalog.
 Older versions are kept; ``replaced_versions`` lists those that may be removed.
 All file-system calls go through Hadoop's FileSystem, so the same code works on
 HDFS and object stores (where a commit is only as atomic as the committer).
@@ -74,17 +75,38 @@ def replaced_versions(spark: SparkSession, target: str, keep: int = 2) -> list[s
     return [f"{target.rstrip('/')}/{name}" for name in committed_versions(spark, target)[:-keep]]
 
 
-def publish(spark: SparkSession, target: str, name: str) -> None:
-    """Make ``name`` in the catalog show the table's current version.
+def name_folder(spark: SparkSession, folder: str, name: str) -> None:
+    """Make ``name`` in the catalog show the Parquet files in ``folder``.
 
     Altering a view swaps its definition in one catalog call, so readers of the
     name see the old rows or the new ones.
     """
-    rows = f"SELECT * FROM parquet.`{current_version(spark, target)}`"
+    rows = f"SELECT * FROM parquet.`{folder}`"
     exists = spark.catalog.tableExists(name)
     spark.sql(f"ALTER VIEW {name} AS {rows}" if exists else f"CREATE VIEW {name} AS {rows}")
 
 
+def replace_folder(spark: SparkSession, new: str, public: str, aside: str) -> None:
+    """Put the folder ``new`` in the place of ``public``, whose old content moves to ``aside``.
+
+    Both are renames. If the second one fails, the old content is put back.
+    """
+    fs, target = _fs(spark, public)
+    old = _fs(spark, aside)[1]
+    fs.mkdirs(old.getParent())
+    replaces = fs.exists(target)
+    if replaces and not fs.rename(target, old):
+        raise OSError(f"could not move {public} aside")
+    try:
+        if not fs.rename(_fs(spark, new)[1], target):
+            raise OSError(f"could not move {new} to {public}")
+    except Exception:
+        if replaces:
+            fs.rename(old, target)
+        raise
+    spark.catalog.refreshByPath(public)
+
+
 @dataclass
 class WriteResult:
     status: str  # "loaded", "skipped" or "failed"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
@@ -69,20 +70,42 @@ def test_overwrite_keeps_old_rows_on_empty_or_failed_input(spark, tmp_path):
     assert sorted(r.x for r in sinks.read_current(spark, target).collect()) == [3, 4]
 
 
-def test_published_name_shows_only_current_rows(spark, tmp_path):
-    target, name = str(tmp_path / "table"), f"shown_{tmp_path.name}"
-    rows = spark.range(5).withColumnRenamed("id", "x")
-    for kept in ("x >= 0", "x > 2", "x = 1"):
-        sinks.overwrite_table(rows.where(kept), target)
-        sinks.publish(spark, target, name)
-        assert spark.table(name).count() == rows.where(kept).count()
-    failing = rows.select(F.when(F.col("x") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("x")).alias("x"))
-    assert sinks.overwrite_table(failing, target).status == "failed"
-    assert [r.x for r in spark.table(name).collect()] == [1]
-    assert len(sinks.replaced_versions(spark, target, keep=1)) == 2
+def test_replaced_folder_and_its_name_show_only_current_rows(spark, tmp_path):
+    public, name = str(tmp_path / "table"), f"shown_{tmp_path.name}"
+    for i, n in enumerate((5, 2, 1)):
+        spark.range(n).write.parquet(str(tmp_path / f"new-{i}"))
+        sinks.replace_folder(spark, str(tmp_path / f"new-{i}"), public, str(tmp_path / f"_old-{i}" / "table"))
+        sinks.name_folder(spark, public, name)
+        assert spark.table(name).count() == spark.read.parquet(public).count() == n
+    with pytest.raises(Exception):
+        sinks.replace_folder(spark, str(tmp_path / "missing"), public, str(tmp_path / "_old-9" / "table"))
+    assert spark.table(name).count() == 1
     spark.sql(f"DROP VIEW {name}")
 
 
+def test_published_models_can_be_read_by_other_tools(spark, small_root, tmp_path, monkeypatch):
+    def read(model):
+        return duckdb.sql(f"select * from '{tmp_path}/public/{model}/*.parquet'").df()
+
+    schema = f"league_{tmp_path.name}".replace("-", "_")
+    raw = [str(tmp_path / "raw-1"), str(tmp_path / "raw-2")]
+    jobs.refresh_raw(spark, small_root, raw[0], "2026-04-05T12:00:00")
+    jobs.refresh_raw(spark, small_root, raw[1], "2026-04-05T12:00:00")
+    teams = sinks.read_current(spark, f"{raw[1]}/raw_static_teams")
+    sinks.overwrite_table(teams.where("id <= 4"), f"{raw[1]}/raw_static_teams")
+    for raw_root, expected in ((raw[0], teams.count()), (raw[1], 4)):
+        dictionary = jobs.publish_models(spark, raw_root, str(tmp_path / "public"), schema).toPandas()
+        assert len(read("dim_team")) == spark.table(f"{schema}.dim_team").count() == expected
+        assert dictionary.model.nunique() == 22
+        assert set(dictionary[dictionary.model == "dim_team"].row_count) == {expected}
+        assert len(read("data_dictionary")) == len(dictionary)
+    monkeypatch.setattr(jobs.marts_players, "top_saves", lambda *_: spark.range(1).select(F.raise_error(F.lit("stopped"))))
+    with pytest.raises(RuntimeError, match="mart_top_saves"):
+        jobs.publish_models(spark, raw[0], str(tmp_path / "public"), schema)
+    assert len(read("dim_team")) == 4
+    spark.sql(f"DROP SCHEMA {schema} CASCADE")
+
+
 def test_saved_tables_are_not_sorted_first(spark):
     plan = jobs.unsorted(spark.range(9).orderBy("id"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Sort" not in plan
