@@ -7,6 +7,7 @@ into variants, so keys that appear during a season become columns by themselves.
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from leaguelake.plans.staging import WEEKLY_STATS_COLUMNS
 from leaguelake.session import shared_dir
 from leaguelake.sources import sinks
 
+log = logging.getLogger(__name__)
+
 # Raw tables filled from the arrays of a static snapshot.
 SNAPSHOT_ARRAYS = {
     "raw_static_players": "elements",
@@ -33,11 +36,23 @@ KEY_COLUMNS = ("player_id", "gameweek_id", "extraction_timestamp")
 
 def readable_documents(documents: DataFrame) -> DataFrame:
     """Documents fetched with success whose body is whole JSON of the right kind, parsed as ``doc``."""
-    start = F.when(F.col("endpoint") == FIXTURES, "[").otherwise("{")
-    parsed = documents.where(F.col("http_status") == 200).where(F.substring(F.ltrim("body"), 1, 1) == start)
+    kind = F.when(F.col("endpoint") == FIXTURES, F.col("body").rlike(r"^[ \t\r\n]*\[")).otherwise(
+        F.col("body").rlike(r"^[ \t\r\n]*\{"))
+    parsed = documents.where(F.col("http_status") == 200).where(kind).where(is_one_value("body"))
     return parsed.withColumn("doc", F.try_parse_json("body")).where("doc is not null").drop("body")
 
 
+def is_one_value(body: str) -> Column:
+    """Whether nothing follows the first JSON value of ``body``.
+
+    Spark's parsers stop after that value. What follows it breaks the list or the
+    object that the body is put into here: no text can end or go on both.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return (listed == 1) & (F.size(named) == 1)
+
+
 def newest_documents(documents: DataFrame) -> DataFrame:
     """The newest readable document of every game, endpoint and gameweek."""
     order = F.struct("fetched_at", "doc_id")
@@ -53,13 +68,19 @@ def _items(docs: DataFrame, path: str, *keys: str) -> DataFrame:
 
 
 def _as_columns(items: DataFrame, value: Column) -> DataFrame:
-    """``items`` with every key that any ``value`` has as a column; always-null keys become text."""
+    """``items`` with every key that any ``value`` has as a column; always-null keys become text.
+
+    A key named like a column of ``items`` is left out.
+    """
     found = items.select(value.alias("value")).agg(F.schema_of_variant_agg("value")).first()[0]
     if not found.startswith("OBJECT<"):
         return items.drop("item")
     kind = re.sub(r"\b(VOID|VARIANT)\b", "STRING", found).replace("OBJECT<", "STRUCT<")
-    return items.withColumn("fields", F.try_variant_get(value, "$", kind)).drop("item").select(
-        *[c for c in items.columns if c != "item"], "fields.*")
+    own = [c for c in items.columns if c != "item"]
+    found = items.select(*own, F.try_variant_get(value, "$", kind).alias("fields"))
+    taken = {c.lower() for c in own}
+    keys = [k for k in found.schema["fields"].dataType.names if k.lower() not in taken]
+    return found.select(*own, *[F.col("fields")[k].alias(k) for k in keys])
 
 
 def load_documents(documents: DataFrame, target_root: str) -> DataFrame:
@@ -99,8 +120,11 @@ def load_documents(documents: DataFrame, target_root: str) -> DataFrame:
         try:
             table = build()
             done = sinks.overwrite_table(table, f"{target_root}/{name}")
-        except Exception:  # reported below; the other tables go on
+        except Exception as reason:  # reported below; the other tables go on
+            log.warning("loading %s failed: %s", name, reason)
             return name, None, "", missing
+        if done.error:
+            log.warning("loading %s failed: %s", name, done.error)
         return name, done.rows_written, ",".join(sorted(table.columns)) if done.rows_written else "", missing
 
     return spark.createDataFrame(

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from leaguelake.plans import landed
 from leaguelake.sources import sinks
@@ -70,3 +71,21 @@ def test_stat_keys(documents):
 def test_points_by_match(documents):
     got = landed.player_points_by_match(documents).where("gameweek_id = 1").orderBy("fixture_id").collect()
     assert [tuple(r) for r in got] == [(1, 1, 7, 5, 90, 0, 2, 2), (1, 1, 7, 6, 0, 1, 4, 2)]
+
+
+def test_only_whole_bodies_of_the_right_kind_are_readable(spark):
+    whole = ['{"a":1}', '\n\t {"a":{"b":[1,2]}} \n', "{}"]
+    broken = ['{"a":1} trailing', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1},"b":2', '{"a":1}]', "[1,2]", '"text"', "7", "", " ",
+              '{"a":', None]
+    rows = [(i, "event/1/live", 200, body) for i, body in enumerate(whole + broken)]
+    rows += [(100, "fixtures", 200, "\n[1,2]"), (101, "fixtures", 200, "[1,2]]"), (102, "fixtures", 200, "[1],[2]"),
+             (103, "fixtures", 200, "{}"), (104, "fixtures", 503, "[]"), (105, "fixtures", 200, "[]")]
+    documents = spark.createDataFrame(rows, "doc_id long, endpoint string, http_status long, body string")
+    assert sorted(r.doc_id for r in landed.readable_documents(documents).collect()) == [0, 1, 2, 100, 105]
+
+
+def test_keys_named_like_own_columns_are_left_out(spark, documents, tmp_path):
+    snapshot = json.dumps(SNAPSHOT | {"teams": [{"id": 1, "Extraction_Timestamp": "x", "game_id": 9}]})
+    renamed = documents.withColumn("body", F.when(F.col("endpoint") == "bootstrap-static", snapshot).otherwise(F.col("body")))
+    report = {r.table_name: r.column_names for r in landed.load_documents(renamed, str(tmp_path)).collect()}
+    assert report["raw_static_teams"] == "extraction_timestamp,game_id,id"
