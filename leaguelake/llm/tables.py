@@ -2,7 +2,8 @@
 
 ``root`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 toxic, quality), ``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and
-``benchmark`` (item_id, text) as ``<name>.parquet``. The production parameters of every operator are set here.
+``benchmark`` (item_id, text) as ``<name>.parquet``. The production parameters of
+every operator are set here.
 """
 
 from __future__ import annotations
