@@ -29,17 +29,23 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``vec_id`` and ``vector`` (whole numbers; a missing tail counts
     as zeros). Ties go to the smaller id. Rows with a null id or vector take no
-    part, a query is no candidate of its own, and of rows that share an id the
-    smallest vector counts.
+    part. Rows with the query's id are no candidates of it; other rows that share an
+    id all are. Of queries that share an id the smallest vector counts.
     """
-    usable = [t.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-              for t in (queries, candidates)]
-    n_query, n_candidate = (1 + t.count() // size for t, size in zip(usable, (QUERY_BLOCK, CANDIDATE_BLOCK)))
-    own = [F.pmod(F.xxhash64("vec_id"), F.lit(n)) for n in (n_query, n_candidate)]
-    asked = usable[0].select(
-        "*", own[0].alias("query_block"), F.explode(F.sequence(F.lit(0), F.lit(n_candidate - 1))).alias("block"))
-    offered = usable[1].select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(n_query - 1))).alias("query_block"), own[1].alias("block"))
+    asked, offered = (t.where("vec_id is not null and vector is not null").select("vec_id", "vector")
+                      for t in (queries, candidates))
+    asked = asked.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    n_query, n_candidate = 1 + asked.count() // QUERY_BLOCK, 1 + offered.count() // CANDIDATE_BLOCK
+
+    # Both sides need block numbers of one type: equal numbers of other types go to other partitions.
+    def own(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    asked = asked.select("*", own(n_query).alias("query_block"), every(n_candidate).alias("block"))
+    offered = offered.select("*", every(n_query).alias("query_block"), own(n_candidate).alias("block"))
 
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
         return _best_of_block(left, right.sort_by("vec_id"), k)

@@ -152,6 +152,19 @@ def test_top_k_matches_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_top_k_finds_the_best_of_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 8)
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 16)
+    table = spark.createDataFrame([(i, [i]) for i in range(1, 81)] + [(80, [90])], "vec_id long, vector array<long>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        found = vector_search.top_k(table.where("vec_id <= 20"), table, 3).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {tuple(r) for r in found} == {
+        (q, n, c, q * x) for q in range(1, 21) for n, c, x in ((1, 80, 90), (2, 80, 80), (3, 79, 79))}
+
+
 def test_winnowing_keeps_the_rightmost_minimum_of_each_window():
     rng = np.random.default_rng(3)
     for length in (0, 1, 5, 9, 30, 200):
