@@ -1,21 +1,15 @@
 """Newest-version selection: one row per key, by an ordering of columns.
 
-A grouped ``max_by`` keeps the row whose ordering struct is largest. It runs as
-a partial aggregate before the shuffle on the key, so repeated fetches of one
-key that sit in the same input partition collapse map-side, and no global
-sort or window over the whole table is needed.
-
-With ``per_column`` every column gets its own ``max_by``: columns a later step
-never reads then drop out of the aggregate, and their fields out of the
-Parquet scan, so a report that needs three stats reads and shuffles three.
-Per-column picks agree because rows tied on the whole ordering are copies.
+Rows first go to the partition of their key and are numbered there, so each row is
+shuffled once as it is, and no task sorts a whole input split. Columns that a later
+step never reads drop out of the shuffle, and their fields out of the Parquet scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,20 +19,16 @@ def latest_per_key(
     order: Sequence[Column],
     oldest: bool = False,
     per_column: bool = False,
+    placed_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep, per ``keys``, the row with the largest (or smallest) ``order``.
 
     Ties on the whole ordering must be identical rows for the result to be
-    deterministic; callers order by enough columns to make that so.
+    deterministic; callers order by enough columns to make that so. Rows are
+    placed by ``placed_by``, some of the keys (default all): later steps that group
+    or join by these need no second shuffle. ``per_column`` has no effect any more.
     """
-    others = [c for c in df.columns if c not in keys]
-    pick = F.min_by if oldest else F.max_by
-    row = F.struct(*[F.col(c) for c in others])
-    rank = F.struct(*order)
-    if per_column:
-        return df.groupBy(*keys).agg(*[pick(F.col(c), rank).alias(c) for c in others])
-    return (
-        df.groupBy(*keys)
-        .agg(pick(row, rank).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
+    ranked = [c.asc() if oldest else c.desc() for c in order]
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranked))
+    newest = df.repartition(*(placed_by or keys)).withColumn("_nth", nth).where("_nth = 1")
+    return newest.select(*keys, *[c for c in df.columns if c not in keys])

@@ -11,7 +11,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from leaguelake.functions.columns import stamp_text, utc_timestamp
 from leaguelake.operators.latest import latest_per_key
@@ -81,8 +80,7 @@ def newest_order_key(ts: Column, fetch_id: Column) -> Column:
 
     The stamp's microseconds fill the high digits and the fetch id, shifted to
     be non-negative, the low 64 bits; a missing stamp sorts lowest, as it does
-    in a struct. A single decimal keeps the newest-fetch aggregation buffer
-    fixed-width, so Spark can run it as a hash aggregate.
+    in a struct.
     """
     micros = F.coalesce(F.unix_micros(ts), F.lit(NO_STAMP_MICROS)).cast(ORDER_KEY_TYPE)
     shifted = fetch_id.cast(ORDER_KEY_TYPE) + F.lit(str(2**63)).cast(ORDER_KEY_TYPE)
@@ -92,36 +90,18 @@ def newest_order_key(ts: Column, fetch_id: Column) -> Column:
 def newest_flat_stats(live: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """Flattened weekly stats of the load range, newest fetch per gameweek and player.
 
-    The same rows as ``flatten_live_stats(weekly_stats(...))``, but flattened
-    before the newest-fetch aggregation, one pick per column, so that only the
-    stats a report reads are scanned and shuffled.
+    The same rows as ``flatten_live_stats(weekly_stats(...))``, but flattened first, so
+    that only the stats a report reads are scanned and shuffled. Rows are placed by
+    player, as most reports group or join by player next.
     """
     rows = in_load_range(live, gameweeks)
-    fields = [f.name for f in rows.schema["stats"].dataType.fields if f.name not in LIVE_KEYS]
-    flat = rows.select(
-        "gameweek_id", "id", "extraction_timestamp",
-        newest_order_key(utc_timestamp("extraction_timestamp"), F.col("fetch_id")).alias("_order"),
-        *[F.col(f"stats.{name}").alias(name) for name in fields],
-    )
-    # Numeric stats get one pick each, so unused ones leave the plan and the
-    # rest aggregate by hash; the text columns share one pick, which keeps a
-    # sort-based aggregate to the reports that read text.
-    texts = [f.name for f in flat.schema.fields if f.name in ["extraction_timestamp", *fields]
-             and isinstance(f.dataType, StringType)]
-    numbers = [c for c in fields if c not in texts]
-    picks = [F.max_by(F.col(c), F.col("_order")).alias(c) for c in numbers]
-    if texts:
-        picks.append(F.max_by(F.struct(*texts), F.col("_order")).alias("_texts"))
-    newest = flat.groupBy("gameweek_id", "id").agg(*picks)
-    value = {c: F.col(c) for c in numbers} | {c: F.col(f"_texts.{c}") for c in texts}
-    return newest.select(
-        "gameweek_id", F.col("id").alias("player_id"),
-        *[value[c].alias(c) for c in ["extraction_timestamp", *fields]],
-    )
+    order = newest_order_key(utc_timestamp("extraction_timestamp"), F.col("fetch_id"))
+    flat = flatten_live_stats(rows.withColumn("_order", order), "_order")
+    return latest_per_key(flat, ["gameweek_id", "player_id"], [F.col("_order")], placed_by=["player_id"]).drop("_order")
 
 
-def flatten_live_stats(live: DataFrame) -> DataFrame:
-    """One flat row per live row: keys, stamp, then every stats field as landed.
+def flatten_live_stats(live: DataFrame, *more: str) -> DataFrame:
+    """One flat row per live row: keys, stamp, then every stats field as landed, and ``more`` columns.
 
     A NULL ``stats`` keeps the keys and stamp with every stats column NULL.
     Stats fields named like a key are dropped so the key wins.
@@ -132,6 +112,7 @@ def flatten_live_stats(live: DataFrame) -> DataFrame:
         F.col("id").alias("player_id"),
         F.col("extraction_timestamp"),
         *[F.col(f"stats.{name}").alias(name) for name in fields],
+        *more,
     )
 
 
