@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leaguelake.functions.columns import PLAIN_DECIMAL
+from leaguelake.operators.latest import latest_per_key
 
 # Fantasy points for a goal and for a clean sheet, by position id.
 GOAL_POINTS = {1: 10, 2: 6, 3: 5, 4: 4}
@@ -22,9 +23,9 @@ def _by_time() -> WindowSpec:
 
 
 def _once(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot once, placed by player so that the windows need no second shuffle."""
-    return snapshots.withColumnRenamed("id", "player_id").repartition("player_id").dropDuplicates(
-        ["player_id", "gameweek_id"])
+    """Each snapshot once, placed by player and sorted as the windows need it, so that one sort serves all."""
+    return latest_per_key(snapshots.withColumnRenamed("id", "player_id"), ["player_id", "gameweek_id"],
+                          [F.col("gameweek_id")], placed_by=["player_id"])
 
 
 def player_versions(snapshots: DataFrame) -> DataFrame:

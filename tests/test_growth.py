@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from leaguelake.operators.latest import latest_per_key
+from leaguelake.plans import player_history
 
 
 def plan_of(df):
@@ -14,3 +17,11 @@ def test_newest_rows_are_shuffled_before_they_are_sorted(spark):
     plan = plan_of(latest_per_key(rows, ["gw", "id"], [rows.version], placed_by=["id"]))
     assert plan.count("Exchange") == 1
     assert "Sort" not in plan.split("Exchange")[1] and "Aggregate" not in plan
+
+
+def test_snapshots_are_shuffled_and_sorted_once(spark):
+    rows = spark.createDataFrame([(1, 1, 50), (1, 1, 50), (1, 2, 51)], "id long, gameweek_id long, now_cost long")
+    once = player_history._once(rows)
+    plan = plan_of(once.withColumn("before", F.lag("now_cost").over(player_history._by_time())))
+    assert once.count() == 2
+    assert plan.count("Exchange") == plan.count("Sort [") == 1 and "Aggregate" not in plan
