@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -36,9 +36,9 @@ def _failed(fetch_log: DataFrame):
 def fetch_health_by_gameweek(fetch_log: DataFrame, live: DataFrame) -> DataFrame:
     """Fetch attempts, failures and landed rows per gameweek of the fetch log.
 
-    Live rows are hash-partitioned once by (gameweek, fetch); the per-row and
-    per-fetch aggregates both reuse that partitioning, and the per-gameweek
-    roll-up only moves one row per fetch.
+    Live rows are hash-partitioned once by (gameweek, fetch) and numbered there, so
+    that copies are told apart by a sort that can spill; the per-gameweek roll-up
+    only moves one row per fetch.
     """
     attempts = fetch_log.where(F.col("gameweek_id").isNotNull()).groupBy("gameweek_id").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -47,10 +47,9 @@ def fetch_health_by_gameweek(fetch_log: DataFrame, live: DataFrame) -> DataFrame
     per_fetch = (
         live.select("gameweek_id", "fetch_id", "id")
         .repartition("gameweek_id", "fetch_id")
-        .groupBy("gameweek_id", "fetch_id", "id")
-        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("nth", F.row_number().over(Window.partitionBy("gameweek_id", "fetch_id", "id").orderBy("id")))
         .groupBy("gameweek_id", "fetch_id")
-        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("pairs"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("nth") == 1).alias("pairs"))
     )
     landed = per_fetch.groupBy("gameweek_id").agg(
         F.count(F.lit(1)).alias("fetches_with_rows"),

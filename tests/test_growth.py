@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from leaguelake.operators.latest import latest_per_key
-from leaguelake.plans import player_history
+from leaguelake.plans import player_history, quality
 
 
 def plan_of(df):
@@ -25,3 +25,12 @@ def test_snapshots_are_shuffled_and_sorted_once(spark):
     plan = plan_of(once.withColumn("before", F.lag("now_cost").over(player_history._by_time())))
     assert once.count() == 2
     assert plan.count("Exchange") == plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_fetch_health_tells_copies_apart_without_hash_tables_of_all_rows(spark):
+    log = spark.createDataFrame([(1, 7, 200, None)], "gameweek_id long, fetch_id long, http_status long, error string")
+    live = spark.createDataFrame([(1, 7, 1), (1, 7, 1), (1, 7, 2)], "gameweek_id long, fetch_id long, id long")
+    health = quality.fetch_health_by_gameweek(log, live)
+    assert health.select("fetches_with_rows", "rows_landed", "duplicate_rows").first() == (1, 3, 1)
+    assert "keys=[gameweek_id#" in plan_of(health) and ", id#" not in "".join(
+        line for line in plan_of(health).splitlines() if "Aggregate(" in line)
