@@ -143,12 +143,13 @@ def _bad_value(live: DataFrame):
 def check_live_rows(live: DataFrame, players: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """Distinct landed live rows with their copy count and first failing check.
 
-    Identical rows are grouped once, so each distinct row is checked once.
+    Identical rows are grouped once, so each distinct row is checked once. Rows are
+    placed by player before, where the known players join them without a second shuffle.
     ``_reason`` is unknown_player, unknown_gameweek or bad_value, or NULL
     when the row passes; rows without stats are told apart by ``stats``.
     """
     cols = live.columns
-    grouped = live.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = live.repartition("id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     known_players = players.select(F.col("id").alias("_pid")).distinct().withColumn("_known_player", F.lit(True))
     known_gws = gameweeks.select(F.col("id").alias("_gid")).distinct().withColumn("_known_gw", F.lit(True))
     checked = (

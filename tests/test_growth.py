@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from leaguelake.operators.latest import latest_per_key
 from leaguelake.plans import player_history, quality
+from leaguelake.sources.raw import RawTables
 
 
 def plan_of(df):
@@ -34,3 +35,10 @@ def test_fetch_health_tells_copies_apart_without_hash_tables_of_all_rows(spark):
     assert health.select("fetches_with_rows", "rows_landed", "duplicate_rows").first() == (1, 3, 1)
     assert "keys=[gameweek_id#" in plan_of(health) and ", id#" not in "".join(
         line for line in plan_of(health).splitlines() if "Aggregate(" in line)
+
+
+def test_checked_live_rows_are_shuffled_once(spark, small_root):
+    raw = RawTables(spark, small_root)
+    plan = plan_of(quality.check_live_rows(raw.live, raw.players, raw.gameweeks))
+    whole = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "stats#" in line]
+    assert not whole and "Exchange hashpartitioning(id#" in plan
