@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguelake.functions.columns import utc_timestamp
+from leaguelake.operators.latest import latest_per_key
 from leaguelake.streaming.live import landed_schema, run_to_end, stream_files
 
 STOOD_FOR = "48 hours"
@@ -21,9 +22,15 @@ ALERTS = ("gameweek_id long, player_id long, fetch_id long, changed_at timestamp
 
 def point_readings(live: DataFrame) -> DataFrame:
     """Each player's points by gameweek and fetch; repeated rows count once."""
-    return live.where("stats.total_points is not null").select(
+    return each_once(live.where("stats.total_points is not null").select(
         "gameweek_id", "id", utc_timestamp("extraction_timestamp").alias("at"), "fetch_id",
-        F.col("stats.total_points").alias("points")).distinct()
+        F.col("stats.total_points").alias("points")))
+
+
+def each_once(readings: DataFrame) -> DataFrame:
+    """Different readings, placed by player and sorted by time, so that one sort also serves the comparison in time."""
+    columns = ["gameweek_id", "id", "at", "fetch_id", "points"]
+    return latest_per_key(readings, columns, [F.col("points")], placed_by=["gameweek_id", "id"])
 
 
 def correction_alerts(readings: DataFrame, stood_for: str = STOOD_FOR) -> DataFrame:
@@ -63,7 +70,7 @@ def points_correction_alerts(spark: SparkSession, live_path: str, target: str, c
         mine = F.col("gameweek_id").isin([i for i in ids if i is not None])
         mine = mine | F.col("gameweek_id").isNull() if None in ids else mine
         # A row without a player says that the gameweek was worked out, even if no alert is left.
-        found = correction_alerts(saved.where(mine).drop("batch").distinct()).unionByName(touched, allowMissingColumns=True)
+        found = correction_alerts(each_once(saved.where(mine).drop("batch"))).unionByName(touched, allowMissingColumns=True)
         found.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
 
     schema = landed_schema(spark, live_path)

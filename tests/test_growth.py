@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from leaguelake.operators.latest import latest_per_key
 from leaguelake.plans import player_history, quality
 from leaguelake.sources.raw import RawTables
+from leaguelake.streaming import alerts
 
 
 def plan_of(df):
@@ -42,3 +43,9 @@ def test_checked_live_rows_are_shuffled_once(spark, small_root):
     plan = plan_of(quality.check_live_rows(raw.live, raw.players, raw.gameweeks))
     whole = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "stats#" in line]
     assert not whole and "Exchange hashpartitioning(id#" in plan
+
+
+def test_readings_are_compared_in_the_order_that_removed_copies(spark):
+    rows = spark.createDataFrame([], alerts.READINGS)
+    plan = plan_of(alerts.correction_alerts(alerts.each_once(rows)))
+    assert plan.count("Exchange") <= 1 and "Aggregate" not in plan
