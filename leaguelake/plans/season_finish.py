@@ -14,6 +14,8 @@ from leaguelake.operators.matches import result_points, team_match_rows
 TRIALS = 40_000
 # Up to this many deciding matches all series of results are weighed instead: 3^9 are 19,683.
 ENUMERATED_MATCHES = 9
+# Five seasons of a league of 20 teams.
+MATCHES_PER_TASK = 1_900
 SHARES = ("p_home", "p_draw", "p_away")
 
 
@@ -45,6 +47,9 @@ def season_finish_odds(fx: DataFrame, leagues: DataFrame) -> DataFrame:
         expected.alias("expected_points"), home.alias("p_home"), draw.alias("p_draw"))
     left = matches.where("is_left").join(member, "home_team_id").select(
         F.col("league_id").alias("league"), "home_team_id", "away_team_id")
+    # A league is a few rows but much work, so the number of tasks must not follow the bytes.
+    tasks = 1 + fx.count() // MATCHES_PER_TASK
+    teams, left = teams.repartition(tasks, "league_id"), left.repartition(tasks, "league")
     return teams.groupBy("league_id").cogroup(left.groupBy("league")).applyInPandas(
         _play_out, "team_id long, league_id long, points_now long, remaining long, expected_points double, p_first double")
 
@@ -55,7 +60,7 @@ def _play_out(teams: pd.DataFrame, left: pd.DataFrame) -> pd.DataFrame:
         share = teams[["p_home", "p_draw"]].iloc[0].tolist()
         out["p_first"] = first_place_chances(
             teams.team_id.to_numpy(), teams.points_now.to_numpy(), teams.remaining.to_numpy(),
-            left[["home_team_id", "away_team_id"]].dropna().astype("int64").to_numpy(), *share,
+            left[["home_team_id", "away_team_id"]].dropna().sort_values(["home_team_id", "away_team_id"]).astype("int64").to_numpy(), *share,
             seed=int(teams.league_id.iloc[0]) % 2**32)
     return out
 
@@ -74,19 +79,23 @@ def first_place_chances(
     chances = np.array([p_home, p_draw, 1 - p_home - p_draw])
     exact = len(decisive) <= enumerated
     runs = 3 ** len(decisive) if exact else TRIALS
-    final = np.repeat(points[rivals][:, None], runs, axis=1)
+    lead = points[rivals] - points[rivals].min()
+    final = np.repeat(lead.astype("int32")[:, None], runs, axis=1)
     weight = np.full(runs, 1 / (1 if exact else runs))
     draws = np.random.default_rng(seed)
     for i, (home, away) in enumerate(decisive):
         if exact:
             result = np.arange(runs) // 3**i % 3
             weight *= chances[result]
+            not_home, is_away = result > 0, result > 1
         else:
-            result = np.searchsorted(np.cumsum(chances[:2]), draws.random(runs), side="right")
+            drawn = draws.random(runs)
+            not_home, is_away = drawn >= p_home, drawn >= p_home + p_draw
+        # 3, 1 or 0 points for the home team and 0, 1 or 3 for the other, without a lookup per match played.
         if home is not None:
-            final[home] += np.array([3, 1, 0])[result]
+            final[home] += 3 - 2 * not_home.view("int8") - is_away.view("int8")
         if away is not None:
-            final[away] += np.array([0, 1, 3])[result]
+            final[away] += not_home.view("int8") + 2 * is_away.view("int8")
     top = final == final.max(axis=0)
     first = np.zeros(len(teams))
     first[rivals] = (top / top.sum(axis=0)) @ weight

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from leaguelake.operators.latest import latest_per_key
-from leaguelake.plans import player_history, quality
+from leaguelake.plans import player_history, quality, season_finish
 from leaguelake.sources.raw import RawTables
 from leaguelake.streaming import alerts
 
@@ -49,3 +49,15 @@ def test_readings_are_compared_in_the_order_that_removed_copies(spark):
     rows = spark.createDataFrame([], alerts.READINGS)
     plan = plan_of(alerts.correction_alerts(alerts.each_once(rows)))
     assert plan.count("Exchange") <= 1 and "Aggregate" not in plan
+
+
+def test_seasons_are_played_out_in_more_tasks_for_more_matches(spark, monkeypatch):
+    monkeypatch.setattr(season_finish, "MATCHES_PER_TASK", 2)
+    matches = [(i, 2 * i, 2 * i + 1, False) for i in range(1, 21)]
+    fx = spark.createDataFrame(matches, "fixture_id long, home_team_id long, away_team_id long, is_finished boolean")
+    fx = fx.withColumns({c: F.lit(None).cast("long") for c in (
+        "gameweek_id", "home_score", "away_score", "home_difficulty", "away_difficulty", "kickoff_ts")})
+    leagues = spark.createDataFrame([(t, t // 2) for t in range(2, 42)], "team_id long, league_id long")
+    odds = season_finish.season_finish_odds(fx, leagues)
+    assert "hashpartitioning(league_id" in plan_of(odds) and ", 11), REPARTITION_BY_NUM" in plan_of(odds)
+    assert {round(r.p_first, 9) for r in odds.collect()} == {0.5}
