@@ -18,6 +18,7 @@ SHORTEST_STRETCH = 4
 SAME_COST = 1e-9
 RETURN_POINTS = 5
 TOGETHER_AT_LEAST = 4
+BASKETS_PER_PART = 10_000
 
 
 def player_retention(ws: DataFrame) -> DataFrame:
@@ -115,8 +116,10 @@ def players_returning_together(ws: DataFrame, players: DataFrame) -> DataFrame:
     weeks = baskets.groupBy("team_id").agg(F.count("*").alias("weeks"))
     used = baskets.where(F.size("items") > 0)
     # Half a basket below the limit, so that rounding cannot raise it.
-    search = FPGrowth(minSupport=min(1.0, (TOGETHER_AT_LEAST - 0.5) / max(used.count(), TOGETHER_AT_LEAST)))
-    found = search.fit(used).freqItemsets.where(F.col("freq") >= TOGETHER_AT_LEAST).checkpoint()
+    count = used.count()
+    search = FPGrowth(minSupport=min(1.0, (TOGETHER_AT_LEAST - 0.5) / max(count, TOGETHER_AT_LEAST)))
+    # The search builds its trees in as many parts as the baskets have, whose size must not grow with the input.
+    found = search.fit(used.repartition(1 + count // BASKETS_PER_PART)).freqItemsets.where(F.col("freq") >= TOGETHER_AT_LEAST).checkpoint()
     alone = found.where(F.size("items") == 1).select(F.col("items")[0].alias("player_id"), F.col("freq").alias("own"))
     groups = found.where(F.size("items") > 1).select(
         F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("player_ids"),

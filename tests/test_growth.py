@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from leaguelake.operators.latest import latest_per_key
-from leaguelake.plans import player_history, quality, season_finish
+from leaguelake.plans import player_history, player_patterns, quality, season_finish
 from leaguelake.sources.raw import RawTables
 from leaguelake.streaming import alerts
 
@@ -61,3 +62,19 @@ def test_seasons_are_played_out_in_more_tasks_for_more_matches(spark, monkeypatc
     odds = season_finish.season_finish_odds(fx, leagues)
     assert "hashpartitioning(league_id" in plan_of(odds) and ", 11), REPARTITION_BY_NUM" in plan_of(odds)
     assert {round(r.p_first, 9) for r in odds.collect()} == {0.5}
+
+
+def test_baskets_are_searched_in_more_parts_for_more_baskets(spark, monkeypatch):
+    parts = []
+
+    class Search(FPGrowth):
+        def fit(self, baskets):
+            parts.append(baskets.rdd.getNumPartitions())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(player_patterns, "FPGrowth", Search)
+    monkeypatch.setattr(player_patterns, "BASKETS_PER_PART", 2)
+    ws = spark.createDataFrame([(p, g, 6) for p in (1, 2) for g in range(8)], "player_id long, gameweek_id long, total_points long")
+    players = spark.createDataFrame([(1, 1), (2, 1)], "id long, team long")
+    found = player_patterns.players_returning_together(ws, players).collect()
+    assert [(r.player_ids, r.gameweeks) for r in found] == [("1,2", 8)] and parts == [5]
