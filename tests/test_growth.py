@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from leaguelake.operators.latest import latest_per_key
-from leaguelake.plans import player_history, player_patterns, quality, season_finish
+from leaguelake.plans import forecasts, player_history, player_patterns, quality, season_finish
 from leaguelake.sources.raw import RawTables
 from leaguelake.streaming import alerts
 
@@ -78,3 +80,13 @@ def test_baskets_are_searched_in_more_parts_for_more_baskets(spark, monkeypatch)
     players = spark.createDataFrame([(1, 1), (2, 1)], "id long, team long")
     found = player_patterns.players_returning_together(ws, players).collect()
     assert [(r.player_ids, r.gameweeks) for r in found] == [("1,2", 8)] and parts == [5]
+
+
+def test_a_bucket_passes_on_only_the_closest_players():
+    rng = np.random.default_rng(4)
+    profiles = rng.random((30, len(forecasts.PROFILE_COLUMNS)))
+    table = pa.table({"player_id": np.arange(30)} | dict(zip(forecasts.PROFILE_COLUMNS, profiles.T)))
+    unit = profiles / np.linalg.norm(profiles, axis=1, keepdims=True)
+    expected = {(i, j) for i, row in enumerate(unit @ unit.T) for j in [x for x in np.argsort(-row) if x != i][:3]}
+    found = forecasts.closest_in_bucket(table, 3)
+    assert set(zip(found["player_id"].to_pylist(), found["similar_player_id"].to_pylist())) == expected
