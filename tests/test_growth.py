@@ -90,3 +90,12 @@ def test_a_bucket_passes_on_only_the_closest_players():
     expected = {(i, j) for i, row in enumerate(unit @ unit.T) for j in [x for x in np.argsort(-row) if x != i][:3]}
     found = forecasts.closest_in_bucket(table, 3)
     assert set(zip(found["player_id"].to_pylist(), found["similar_player_id"].to_pylist())) == expected
+
+
+def test_forecast_features_are_spread_by_players(spark, monkeypatch):
+    monkeypatch.setattr(forecasts, "FEATURE_PLAYERS", 2)
+    ws = spark.createDataFrame([(1, 1, 2, 90)], "gameweek_id long, player_id long, total_points long, minutes long")
+    players = spark.createDataFrame([(i, 50, 100, "a", 1) for i in range(8)], "id long, now_cost long,"
+                                    " chance_of_playing_next_round long, status string, element_type long")
+    assert "hashpartitioning(player_id" in plan_of(forecasts.forecast_features(ws, players))
+    assert ", 5), REPARTITION_BY_NUM" in plan_of(forecasts.forecast_features(ws, players))
