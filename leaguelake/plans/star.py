@@ -90,7 +90,8 @@ class Warehouse:
 
     Build it from the landing tables with ``from_landing`` (live rows are
     cut to the load range and reduced to the newest fetch), or from tables a
-    load run saved with ``from_frames``.
+    load run saved with ``from_frames``. ``raw_weekly_stats`` is a function, called
+    when a model first needs the weekly stats, as picking newest fetches counts rows.
     """
 
     def __init__(self, teams, players, positions, gameweeks, fixtures, raw_weekly_stats):
@@ -99,13 +100,13 @@ class Warehouse:
         self.raw_positions = positions
         self.raw_gameweeks = gameweeks
         self.raw_fixtures = fixtures
-        self.raw_weekly_stats = raw_weekly_stats
+        self._build_weekly_stats = raw_weekly_stats
 
     @classmethod
     def from_landing(cls, spark: SparkSession, root: str) -> "Warehouse":
         raw = RawTables(spark, root)
-        weekly = ingest.newest_flat_stats(raw.live, raw.gameweeks)
-        return cls(raw.teams, raw.players, raw.positions, raw.gameweeks, raw.fixtures, weekly)
+        return cls(raw.teams, raw.players, raw.positions, raw.gameweeks, raw.fixtures,
+                   lambda: ingest.newest_flat_stats(raw.live, raw.gameweeks))
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Warehouse":
@@ -115,9 +116,13 @@ class Warehouse:
             frames["raw_static_positions"],
             frames["raw_static_gameweeks"],
             frames["raw_fixtures"],
-            frames["raw_weekly_stats"],
+            lambda: frames["raw_weekly_stats"],
         )
 
+    @cached_property
+    def raw_weekly_stats(self) -> DataFrame:
+        return self._build_weekly_stats()
+
     @cached_property
     def stg_static_teams(self) -> DataFrame:
         return staging.stg_static_teams(self.raw_teams)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
+from leaguelake.operators import latest
 from leaguelake.operators.latest import latest_per_key
 from leaguelake.plans import forecasts, player_history, player_patterns, quality, season_finish
 from leaguelake.sources.raw import RawTables
@@ -24,6 +25,18 @@ def test_newest_rows_are_shuffled_before_they_are_sorted(spark):
     assert "Sort" not in plan.split("Exchange")[1] and "Aggregate" not in plan
 
 
+def test_partitions_of_newest_rows_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(latest, "PARTITION_ROWS", 10)
+    rows = spark.range(100).select((F.col("id") % 3).alias("gw"), "id", F.lit(0).alias("version"))
+    newest = latest_per_key(rows, ["gw", "id"], [F.col("version")], placed_by=["id"])
+    assert newest.count() == 100
+    joined = plan_of(newest.hint("merge").join(rows.select("id"), "id"))
+    assert joined.count("hashpartitioning(id#") == joined.count(", 12), ") == 2
+    assert joined.count("Sort [") == 2
+    monkeypatch.undo()
+    assert [latest.partitions_for(n) for n in (0, 6_000_000, 60_000_000, 4_000_000_000)] == [2, 26, 200, 2000]
+
+
 def test_snapshots_are_shuffled_and_sorted_once(spark):
     rows = spark.createDataFrame([(1, 1, 50), (1, 1, 50), (1, 2, 51)], "id long, gameweek_id long, now_cost long")
     once = player_history._once(rows)
