@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leaguelake.operators import latest
 from leaguelake.operators.latest import latest_per_key
-from leaguelake.plans import forecasts, player_history, player_patterns, quality, season_finish
+from leaguelake.plans import forecasts, marts_players, player_history, player_patterns, quality, season_finish
 from leaguelake.sources.raw import RawTables
 from leaguelake.streaming import alerts
 
@@ -37,6 +37,19 @@ def test_partitions_of_newest_rows_follow_the_number_of_rows(spark, monkeypatch)
     assert [latest.partitions_for(n) for n in (0, 6_000_000, 60_000_000, 4_000_000_000)] == [2, 26, 200, 2000]
 
 
+def test_stat_lines_with_equal_points_are_sorted_in_several_partitions(spark):
+    stats = ["minutes", "goals", "assists", "clean_sheets", "goals_conceded", "saves", "bonus", "bps", "total_points",
+             "xg", "xa", "xgi", "xgc", "penalties_missed", "penalties_saved"]
+    ws = spark.range(1000).select(F.lit(1).alias("gameweek_id"), F.col("id").alias("player_id"),
+                                  *[F.lit(0).alias(c) for c in stats])
+    player = ws.select("player_id", F.lit("a").alias("player_name"), F.lit(1).alias("team_id"),
+                       F.lit(1).alias("position_id"))
+    team = spark.createDataFrame([(1, "t")], "team_id long, team_name string")
+    pos = spark.createDataFrame([(1, "GKP")], "position_id long, singular_name_short string")
+    lines = marts_players.gameweek_player_performance(ws, player, team, pos)
+    assert "player_id" in plan_of(lines).split("rangepartitioning(")[1].split(")")[0]
+
+
 def test_snapshots_are_shuffled_and_sorted_once(spark):
     rows = spark.createDataFrame([(1, 1, 50), (1, 1, 50), (1, 2, 51)], "id long, gameweek_id long, now_cost long")
     once = player_history._once(rows)
