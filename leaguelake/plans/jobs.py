@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from leaguelake.operators.latest import partitions_for
 from leaguelake.plans import ingest, marts_matches, marts_players, marts_teams, quality
 from leaguelake.plans.star import Warehouse
 from leaguelake.session import use_utc
@@ -43,7 +44,7 @@ def raw_builders(raw: RawTables, run_ts: datetime | str) -> dict[str, Callable[[
         "raw_static_positions": lambda: ingest.fill_missing_stamps(raw.positions, run_ts),
         "raw_static_gameweeks": lambda: ingest.drop_nested_gameweek_keys(raw.gameweeks, run_ts),
         "raw_fixtures": lambda: ingest.fill_missing_stamps(raw.fixtures, run_ts),
-        "raw_weekly_stats": lambda: ingest.flatten_live_stats(ingest.weekly_stats(raw.live, raw.gameweeks)),
+        "raw_weekly_stats": lambda: ingest.newest_flat_stats(raw.live, raw.gameweeks),
     }
 
 
@@ -54,13 +55,16 @@ def refresh_raw(spark: SparkSession, landing_root: str, target_root: str, run_ts
     player keeps its newest fetch, nested gameweek keys are dropped and stamps
     are filled. An empty input leaves that table's old version current, and a
     failed table does not stop the others; the report says which happened.
+    Weekly stats are saved in buckets of players, as they were placed to pick the
+    newest fetch, so that models built from them need not shuffle them again.
     """
     use_utc(spark)
     raw = RawTables(spark, landing_root)
 
     def load(name: str, build: Callable[[], DataFrame]) -> tuple:
         try:
-            res = sinks.overwrite_table(build(), f"{target_root}/{name}")
+            buckets = player_buckets(raw) if name == "raw_weekly_stats" else None
+            res = sinks.overwrite_table(build(), f"{target_root}/{name}", buckets=buckets)
         except Exception as exc:
             res = sinks.WriteResult("failed", None, None, str(exc)[:500])
         return name, res.rows_written, res.status
@@ -69,6 +73,12 @@ def refresh_raw(spark: SparkSession, landing_root: str, target_root: str, run_ts
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def player_buckets(raw: RawTables) -> sinks.Buckets | None:
+    """The buckets in which picking the newest fetch leaves the weekly stats; none without rows."""
+    rows = ingest.in_load_range(raw.live, raw.gameweeks).count()
+    return sinks.Buckets(partitions_for(rows), "player_id") if rows else None
+
+
 def run_concurrently(task, items, workers: int = DEFAULT_CONCURRENT_WRITES) -> list:
     """Run independent Spark jobs from a few driver threads, results in input order.
 
@@ -87,6 +97,8 @@ def read_raw_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
 CORE_MODELS = ("dim_team", "dim_player", "dim_position", "dim_gameweek", "fact_fixtures", "fact_weekly_stats")
 STAGING_VIEWS = ("stg_static_teams", "stg_static_players", "stg_static_positions", "stg_static_gameweeks",
                  "stg_fact_fixtures", "stg_fact_weekly_stats")
+# Tables with a row per stat line. They are written as their join by player leaves them.
+STAT_LINE_MODELS = ("fact_weekly_stats", "mart_gameweek_player_performance")
 
 
 def mart_builders(t: dict[str, DataFrame], stg_weekly: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -98,7 +110,7 @@ def mart_builders(t: dict[str, DataFrame], stg_weekly: DataFrame) -> dict[str, C
         "mart_team_home_away": lambda: marts_matches.team_home_away(fx, team),
         "mart_team_upcoming_fixtures": lambda: marts_matches.team_upcoming_fixtures(fx, team),
         "mart_gameweek_summary": lambda: marts_matches.gameweek_summary(stg_weekly, fx),
-        "mart_gameweek_player_performance": lambda: marts_players.gameweek_player_performance(ws, player, team, pos),
+        "mart_gameweek_player_performance": lambda: marts_players.named_stat_lines(ws, player, team, pos),
         "mart_player_summary": lambda: marts_players.player_summary(ws, player, team, pos),
         "mart_top_scorers": lambda: marts_players.top_scorers(ws, player, team, pos),
         "mart_top_assists": lambda: marts_players.top_assists(ws, player, team, pos),
@@ -117,15 +129,19 @@ def materialize_warehouse(spark: SparkSession, raw_root: str, target_root: str)
     Staging is published as temporary views. The four dimensions and two
     facts are written first; the marts are then built from the saved copies,
     so the weekly stats are deduplicated and joined once, not once per mart.
+    Weekly stats saved in buckets of players stay in them, and no mart shuffles them.
     Every table is fully replaced; the report lists each with its row count.
     """
     use_utc(spark)
     wh = Warehouse.from_frames(read_raw_tables(spark, raw_root))
+    buckets = sinks.current_buckets(spark, f"{raw_root}/raw_weekly_stats")
     for view in STAGING_VIEWS:
         getattr(wh, view).createOrReplaceTempView(view)
 
     def save(model: str, build: Callable[[], DataFrame]) -> tuple:
-        res = sinks.overwrite_table(unsorted(build()), f"{target_root}/{model}", skip_empty=False)
+        rows = build() if model in STAT_LINE_MODELS else unsorted(build())
+        res = sinks.overwrite_table(rows, f"{target_root}/{model}", skip_empty=False,
+                                    buckets=buckets if model == "fact_weekly_stats" else None)
         _raise_on_failure(model, res)
         return model, res.rows_written
 

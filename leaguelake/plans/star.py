@@ -67,6 +67,7 @@ def fact_weekly_stats(stg_weekly: DataFrame, stg_players: DataFrame) -> DataFram
     A left join keeps stats of players no longer listed, with those columns
     NULL. ``loaded_at`` is the stats row's own. The player side is projected
     to the joined columns first, so no name clashes and the scan stays narrow.
+    Players are looked up where their stats lie, so the stats stay placed by player.
     """
     players = stg_players.select(
         "player_id",
@@ -82,7 +83,7 @@ def fact_weekly_stats(stg_weekly: DataFrame, stg_players: DataFrame) -> DataFram
             "expected_goals_conceded": "xgc",
         }
     ).drop("ict_score")
-    return ws.join(players, "player_id", "left").select(*FACT_WEEKLY_COLUMNS)
+    return ws.join(players.hint("shuffle_hash"), "player_id", "left").select(*FACT_WEEKLY_COLUMNS)
 
 
 class Warehouse:

@@ -11,12 +11,16 @@ folder itself never mixes versions. For readers without this library,
 ``replace_folder`` puts a plain Parquet folder in place and ``name_folder`` gives it
 a name in the catalog.
 Older versions are kept; ``replaced_versions`` lists those that may be removed.
+A large table may be saved in buckets of a key, which its version's name then tells.
+``read_current`` passes them on to Spark, so that joins and groups by this key do not
+shuffle the table again. To other readers its files are plain Parquet.
 All file-system calls go through Hadoop's FileSystem, so the same code works on
 HDFS and object stores (where a commit is only as atomic as the committer).
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -25,6 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "_version-"
 COMMIT_MARKER = "_SUCCESS"
+BUCKETED_VERSION = re.compile(r"-in-(\d+)-by-(\w+)$")
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Rows with equal ``key`` are in the same of ``number`` buckets."""
+
+    number: int
+    key: str
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,6 +46,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _full_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, as the catalog has another base for relative ones."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
@@ -67,7 +86,31 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     path = current_version(spark, target)
     if path is None:
         raise FileNotFoundError(f"no committed version under {target}")
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(path)
+    buckets = current_buckets(spark, target)
+    return _with_buckets(rows, path, buckets) if buckets else rows
+
+
+def current_buckets(spark: SparkSession, target: str) -> Buckets | None:
+    """The buckets in which the table's newest committed version was saved, if any."""
+    found = BUCKETED_VERSION.search(current_version(spark, target) or "")
+    return Buckets(int(found[1]), found[2]) if found else None
+
+
+def _with_buckets(rows: DataFrame, path: str, buckets: Buckets) -> DataFrame:
+    """``rows`` of the files in ``path``, read so that Spark knows their buckets.
+
+    Only tables in the catalog can have buckets, so the folder has a name there
+    until its rows are looked up. Dropping the name leaves the files.
+    """
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{buckets.key}`) "
+              f"INTO {buckets.number} BUCKETS LOCATION '{_full_path(spark, path)}'")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def replaced_versions(spark: SparkSession, target: str, keep: int = 2) -> list[str]:
@@ -115,19 +158,25 @@ class WriteResult:
     error: str | None = None
 
 
-def overwrite_table(df: DataFrame, target: str, skip_empty: bool = True) -> WriteResult:
+def overwrite_table(df: DataFrame, target: str, skip_empty: bool = True, buckets: Buckets | None = None) -> WriteResult:
     """Replace the table at ``target`` with ``df``, keeping the old rows on failure.
 
     ``df`` is evaluated once: the new version is written, and its row count
     comes from the written files' footers. With ``skip_empty`` an input without
     rows leaves an existing table untouched; a new table then starts out empty,
-    so that its readers find its columns.
+    so that its readers find its columns. ``buckets`` is for a ``df`` with rows that is
+    already partitioned in this way, so that each task writes one file.
     """
     spark = df.sparkSession
     version = f"{target.rstrip('/')}/{VERSION_PREFIX}{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
+    if buckets:
+        version += f"-in-{buckets.number}-by-{buckets.key}"
     staging = f"{target.rstrip('/')}/_incoming-{uuid.uuid4().hex[:8]}"
     try:
-        df.write.mode("errorifexists").parquet(staging)
+        if buckets:
+            _write_buckets(df, staging, buckets)
+        else:
+            df.write.mode("errorifexists").parquet(staging)
         rows = spark.read.parquet(staging).count()
     except Exception as exc:
         _delete(spark, staging)
@@ -144,6 +193,13 @@ def overwrite_table(df: DataFrame, target: str, skip_empty: bool = True) -> Writ
     return WriteResult("skipped" if skipped else "loaded", rows, version)
 
 
+def _write_buckets(df: DataFrame, path: str, buckets: Buckets) -> None:
+    name = f"bucketed_{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").bucketBy(buckets.number, buckets.key)
+    writer.option("path", _full_path(df.sparkSession, path)).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created in the same call."""
     fs, p = _fs(spark, path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from leaguelake.operators import latest
 from leaguelake.operators.latest import latest_per_key
-from leaguelake.plans import forecasts, marts_players, player_history, player_patterns, quality, season_finish
+from leaguelake.plans import forecasts, jobs, marts_players, player_history, player_patterns, quality, season_finish
+from leaguelake.sources import sinks
 from leaguelake.sources.raw import RawTables
 from leaguelake.streaming import alerts
 
@@ -50,6 +51,19 @@ def test_stat_lines_with_equal_points_are_sorted_in_several_partitions(spark):
     assert "player_id" in plan_of(lines).split("rangepartitioning(")[1].split(")")[0]
 
 
+def test_saved_weekly_stats_are_joined_and_summed_by_player_without_a_shuffle(spark, small_root, tmp_path):
+    raw_root, target = str(tmp_path / "raw"), str(tmp_path / "warehouse")
+    jobs.refresh_raw(spark, small_root, raw_root, "2026-04-05T12:00:00")
+    jobs.materialize_warehouse(spark, raw_root, target)
+    for table in (f"{raw_root}/raw_weekly_stats", f"{target}/fact_weekly_stats"):
+        saved = sinks.read_current(spark, table)
+        players = spark.range(20).select(F.col("id").alias("player_id"))
+        joined = plan_of(saved.join(players.hint("shuffle_hash"), "player_id"))
+        assert joined.count("Exchange") == 1 and "Exchange" not in plan_of(saved.groupBy("player_id").count())
+        plain = spark.read.parquet(sinks.current_version(spark, table))
+        assert saved.count() == plain.count() > 0 and saved.exceptAll(plain).isEmpty()
+
+
 def test_snapshots_are_shuffled_and_sorted_once(spark):
     rows = spark.createDataFrame([(1, 1, 50), (1, 1, 50), (1, 2, 51)], "id long, gameweek_id long, now_cost long")
     once = player_history._once(rows)
