@@ -23,9 +23,11 @@ from leaguelake.llm.columns import slice_bounds, text_or_empty
 
 # Words kept per worker with their ids. Only saves time; full, it starts afresh.
 REMEMBERED_WORDS = 500_000
-SLICE_BYTES = 4 << 20
-# Rows of symbols or tokens in one query, unless a single word has more.
-QUERY_ROWS = 1 << 21
+# Texts encoded at a time; their arrays take many times as much memory.
+SLICE_BYTES = 1 << 20
+# Rows of symbols or tokens in one query, unless a single word has more. DuckDB keeps
+# the memory of its largest query, and each worker of an executor has its own.
+QUERY_ROWS = 1 << 18
 # Rounds of merging in one query, which keeps the rows of all its rounds in memory.
 ROUNDS = 64
 PAIR = 1 << 32
@@ -70,12 +72,13 @@ def character_kinds() -> np.ndarray:
     """Letter, number, white space or other for every code point, as tiktoken's own patterns see them."""
     import tiktoken
 
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    blocks = [range(at, at + 0x800) for at in range(0, 0x110000, 0x800) if at != 0xD800]
     single_bytes = {bytes([b]): b for b in range(256)}
     kinds = np.full(0x110000, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
         found = tiktoken.Encoding("kind", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
-        kinds[_code_points(bytes(found.encode_ordinary(every)).decode())] = kind
+        for block in blocks:
+            kinds[_code_points(bytes(found.encode_ordinary("".join(map(chr, block)))).decode())] = kind
     kinds[ord(DIVIDER)] = TEXT_END
     return kinds
 
