@@ -101,8 +101,11 @@ STAGING_VIEWS = ("stg_static_teams", "stg_static_players", "stg_static_positions
 UNORDERED_MODELS = (*CORE_MODELS, "mart_gameweek_player_performance", "mart_player_summary", "mart_team_home_away")
 
 
-def mart_builders(t: dict[str, DataFrame], stg_weekly: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def mart_builders(t: dict[str, DataFrame], stg_weekly: DataFrame,
+                  season: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """How each mart is built; ``season`` has the lines of ``season_lines`` if they are at hand."""
     fx, team, player, pos, ws = t["fact_fixtures"], t["dim_team"], t["dim_player"], t["dim_position"], t["fact_weekly_stats"]
+    season = ws if season is None else season
     return {
         "mart_league_table": lambda: marts_matches.league_table(fx, team),
         "mart_team_summary": lambda: marts_matches.team_summary(fx, team),
@@ -111,15 +114,15 @@ def mart_builders(t: dict[str, DataFrame], stg_weekly: DataFrame) -> dict[str, C
         "mart_team_upcoming_fixtures": lambda: marts_matches.team_upcoming_fixtures(fx, team),
         "mart_gameweek_summary": lambda: marts_matches.gameweek_summary(stg_weekly, fx),
         "mart_gameweek_player_performance": lambda: marts_players.named_stat_lines(ws, player, team, pos),
-        "mart_player_summary": lambda: marts_players.season_totals(ws, player, team, pos),
-        "mart_top_scorers": lambda: marts_players.top_scorers(ws, player, team, pos),
-        "mart_top_assists": lambda: marts_players.top_assists(ws, player, team, pos),
-        "mart_top_cleansheets": lambda: marts_players.top_cleansheets(ws, player, pos),
-        "mart_top_saves": lambda: marts_players.top_saves(ws, player, pos),
-        "mart_team_offensive": lambda: marts_teams.team_offensive(ws, player, team),
-        "mart_team_defensive": lambda: marts_teams.team_defensive(ws, player, team),
-        "mart_team_setpiece_profile": lambda: marts_teams.team_setpiece_profile(ws, player, team),
-        "mart_team_top_key_player": lambda: marts_teams.team_top_key_player(ws, player, team, pos),
+        "mart_player_summary": lambda: marts_players.season_totals(season, player, team, pos),
+        "mart_top_scorers": lambda: marts_players.top_scorers(season, player, team, pos),
+        "mart_top_assists": lambda: marts_players.top_assists(season, player, team, pos),
+        "mart_top_cleansheets": lambda: marts_players.top_cleansheets(season, player, pos),
+        "mart_top_saves": lambda: marts_players.top_saves(season, player, pos),
+        "mart_team_offensive": lambda: marts_teams.team_offensive(season, player, team),
+        "mart_team_defensive": lambda: marts_teams.team_defensive(season, player, team),
+        "mart_team_setpiece_profile": lambda: marts_teams.team_setpiece_profile(season, player, team),
+        "mart_team_top_key_player": lambda: marts_teams.team_top_key_player(season, player, team, pos),
     }
 
 
@@ -130,6 +133,8 @@ def materialize_warehouse(spark: SparkSession, raw_root: str, target_root: str)
     facts are written first; the marts are then built from the saved copies,
     so the weekly stats are deduplicated and joined once, not once per mart.
     Weekly stats saved in buckets of players stay in them, and no mart shuffles them.
+    Season marts only add lines up, so each player's lines are summed once for all nine
+    and kept in a folder of this run until the marts are saved.
     Every table is fully replaced; the report lists each with its row count.
     """
     use_utc(spark)
@@ -147,7 +152,14 @@ def materialize_warehouse(spark: SparkSession, raw_root: str, target_root: str)
 
     report = run_concurrently(save, {m: partial(getattr, wh, m) for m in CORE_MODELS}.items())
     saved = {m: sinks.read_current(spark, f"{target_root}/{m}") for m in CORE_MODELS}
-    report += run_concurrently(save, mart_builders(saved, wh.stg_fact_weekly_stats).items())
+    season_root = f"{target_root}/_season-{uuid.uuid4().hex[:12]}"
+    try:
+        lines = marts_players.season_lines(saved["fact_weekly_stats"])
+        _raise_on_failure("season lines", sinks.overwrite_table(lines, season_root, skip_empty=False, buckets=buckets))
+        season = sinks.read_current(spark, season_root)
+        report += run_concurrently(save, mart_builders(saved, wh.stg_fact_weekly_stats, season).items())
+    finally:
+        sinks.remove_folder(spark, season_root)
     return spark.createDataFrame(report, MODEL_REPORT_SCHEMA)
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from leaguelake.operators import latest
 from leaguelake.operators.latest import latest_per_key
-from leaguelake.plans import forecasts, jobs, marts_players, player_history, player_patterns, quality, season_finish
+from leaguelake.plans import (
+    forecasts, jobs, marts_players, marts_teams, player_history, player_patterns, quality, season_finish,
+)
 from leaguelake.plans.star import Warehouse
 from leaguelake.sources import sinks
 from leaguelake.sources.raw import RawTables
@@ -65,6 +67,28 @@ def test_saved_weekly_stats_are_joined_and_summed_by_player_without_a_shuffle(sp
         assert saved.count() == plain.count() > 0 and saved.exceptAll(plain).isEmpty()
 
 
+def test_season_marts_are_built_from_one_line_per_player(spark, small_root, tmp_path, monkeypatch):
+    raw_root, target = str(tmp_path / "raw"), tmp_path / "warehouse"
+    jobs.refresh_raw(spark, small_root, raw_root, "2026-04-05T12:00:00")
+    lines_read = {}
+
+    def watched(name, build):
+        def mart(lines, *dimensions):
+            lines_read[name] = lines.count()
+            assert "Exchange" not in plan_of(lines.groupBy("player_id").agg(F.sum("goals")))
+            return build(lines, *dimensions)
+        return mart
+
+    for module, names in ((marts_players, ["season_totals", "top_scorers", "top_assists", "top_cleansheets", "top_saves"]),
+                          (marts_teams, ["team_offensive", "team_defensive", "team_setpiece_profile", "team_top_key_player"])):
+        for name in names:
+            monkeypatch.setattr(module, name, watched(name, getattr(module, name)))
+    jobs.materialize_warehouse(spark, raw_root, str(target))
+    players = sinks.read_current(spark, f"{target}/fact_weekly_stats").select("player_id").distinct().count()
+    assert len(lines_read) == 9 and set(lines_read.values()) == {players}
+    assert len(list(target.iterdir())) == 22  # the summed lines are gone
+
+
 def test_large_saved_tables_are_not_shuffled_for_an_order(spark, small_root):
     wh = Warehouse.from_landing(spark, small_root)
     marts = jobs.mart_builders({m: getattr(wh, m) for m in jobs.CORE_MODELS}, wh.stg_fact_weekly_stats)

@@ -6,6 +6,7 @@ import pytest
 
 from leaguelake.operators.graph import connected_components
 from leaguelake.plans import marts_players, marts_teams
+from tests.support import assert_same_rows, spark_rows
 
 STATS = ("goals", "assists", "saves", "clean_sheets", "goals_conceded", "minutes", "bonus", "bps", "total_points",
          "penalties_saved", "penalties_missed", "tackles", "clearances_blocks_interceptions", "recoveries",
@@ -80,6 +81,29 @@ def test_team_totals_leave_out_unlisted_players(tables):
                 "corner_fk_involvements") == [(10, 2, 1, 1, 0), (20, 0, 0, 0, 1)]
 
 
+def test_season_totals_are_the_same_from_summed_lines(spark, tables):
+    ws, player, team, pos = tables
+    # Lines without player, team or figures, and a player who is listed twice.
+    ws = ws.unionByName(spark.createDataFrame([(3, None, 10, 5), (3, 1, None, None)],
+                                              "gameweek_id long, player_id long, team_id long, saves long"),
+                        allowMissingColumns=True)
+    player = player.union(player.where("player_id = 2"))
+    season = marts_players.season_lines(ws)
+    assert season.count() == ws.select("player_id", "team_id").distinct().count() < ws.count()
+
+    def marts(lines):
+        players, teams = (lines, player, team, pos), (lines, player, team)
+        return [marts_players.season_totals(*players), marts_players.top_scorers(*players),
+                marts_players.top_assists(*players), marts_players.top_saves(lines, player, pos),
+                marts_players.top_cleansheets(lines, player, pos), marts_teams.team_offensive(*teams),
+                marts_teams.team_defensive(*teams), marts_teams.team_setpiece_profile(*teams),
+                marts_teams.team_top_key_player(*players)]
+
+    for whole, summed in zip(marts(ws), marts(season)):
+        assert whole.dtypes == summed.dtypes and whole.count() > 0
+        assert_same_rows(spark_rows(summed), spark_rows(whole))
+
+
 def test_leaders_of_each_team(tables):
     leaders = marts_teams.team_category_leaders(*tables)
     assert rows(leaders, "player_id", "rank_goals", "rank_assists", "rank_saves", "rank_cs") == [
