@@ -25,7 +25,8 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "_version-"
 COMMIT_MARKER = "_SUCCESS"
@@ -161,8 +162,8 @@ class WriteResult:
 def overwrite_table(df: DataFrame, target: str, skip_empty: bool = True, buckets: Buckets | None = None) -> WriteResult:
     """Replace the table at ``target`` with ``df``, keeping the old rows on failure.
 
-    ``df`` is evaluated once: the new version is written, and its row count
-    comes from the written files' footers. With ``skip_empty`` an input without
+    ``df`` is evaluated once: its rows are counted as they are written, so the new
+    version is not read again. With ``skip_empty`` an input without
     rows leaves an existing table untouched; a new table then starts out empty,
     so that its readers find its columns. ``buckets`` is for a ``df`` with rows that is
     already partitioned in this way, so that each task writes one file.
@@ -172,12 +173,14 @@ def overwrite_table(df: DataFrame, target: str, skip_empty: bool = True, buckets
     if buckets:
         version += f"-in-{buckets.number}-by-{buckets.key}"
     staging = f"{target.rstrip('/')}/_incoming-{uuid.uuid4().hex[:8]}"
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
     try:
         if buckets:
-            _write_buckets(df, staging, buckets)
+            _write_buckets(counted, staging, buckets)
         else:
-            df.write.mode("errorifexists").parquet(staging)
-        rows = spark.read.parquet(staging).count()
+            counted.write.mode("errorifexists").parquet(staging)
+        rows = written.get["rows"]
     except Exception as exc:
         _delete(spark, staging)
         return WriteResult("failed", None, current_version(spark, target), f"{type(exc).__name__}: {exc}"[:500])

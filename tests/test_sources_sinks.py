@@ -6,6 +6,7 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -70,6 +71,19 @@ def test_overwrite_keeps_old_rows_on_empty_or_failed_input(spark, tmp_path):
     assert sorted(r.x for r in sinks.read_current(spark, target).collect()) == [3, 4]
 
 
+def test_rows_are_counted_without_reading_the_saved_table(spark, tmp_path, monkeypatch):
+    def read(*_):
+        raise AssertionError("the saved table is read again")
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read)
+    rows = spark.range(7)
+    buckets = sinks.Buckets(3, "id")
+    saved = [sinks.overwrite_table(rows.repartition(3, "id"), str(tmp_path / "bucketed"), buckets=buckets)]
+    saved += [sinks.overwrite_table(df, str(tmp_path / f"table-{i}"), skip_empty=False) for i, df in enumerate(
+        [rows, jobs.unsorted(rows.orderBy("id")), rows.where("id > 9"), rows.where("false"), rows.groupBy("id").count()])]
+    assert [(s.status, s.rows_written) for s in saved] == [("loaded", n) for n in (7, 7, 7, 0, 0, 7)]
+
+
 def test_replaced_folder_and_its_name_show_only_current_rows(spark, tmp_path):
     public, name = str(tmp_path / "table"), f"shown_{tmp_path.name}"
     for i, n in enumerate((5, 2, 1)):
