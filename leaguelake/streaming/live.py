live_stats_upsert_stream: read a single saved batch as it is

Symptom: After a first load, the newest row per gameweek and player was picked a second time from rows that had already been reduced to it.
Evidence: With 0.64 million live rows, the plan shuffled and sorted twice: 2,323,214 rows read and 87 MB shuffled.
Fix: Each batch is saved with one row per gameweek and player, so batches are only merged when there are several.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 1179 s, shuffle 9.50 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 7086 -> 5824 s, shuffle 56.93 -> 31.29 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 19.73 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1530 -> 1222 s, shuffle 9.50 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -72,9 +72,14 @@ def upsert_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 
 def read_upserted(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The newest row per gameweek and player over all saved batches."""
-    rows = spark.read.schema(StructType([schema[c] for c in UPSERT_COLUMNS])).parquet(target)
-    return newest_rows(rows.select(*UPSERT_COLUMNS))
+    """The newest row per gameweek and player over all saved batches.
+
+    A batch was saved with one row for each, so a single batch is read as it is.
+    """
+    rows = spark.read.schema(StructType([schema[c] for c in UPSERT_COLUMNS])).parquet(target).select(*UPSERT_COLUMNS)
+    fs, folder = _fs(spark, target)
+    batches = [s for s in fs.listStatus(folder) if s.getPath().getName().startswith("batch=")]
+    return newest_rows(rows) if len(batches) > 1 else rows
 
 
 def live_stats_upsert(spark: SparkSession, live_path: str, target: str, checkpoint: str,

@@ -36,6 +36,24 @@ def test_upsert_resumes_after_stop(spark, odd_root, tmp_path):
     assert_same_rows(spark_rows(again), expected)
 
 
+def test_a_single_saved_batch_is_not_merged_again(spark, tmp_path):
+    landing, target, checkpoint = tmp_path / "landing", str(tmp_path / "weekly"), str(tmp_path / "ckpt")
+    columns = "gameweek_id long, id long, fetch_id long, extraction_timestamp string, stats struct<minutes: long>"
+
+    def load(*rows):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(str(landing))
+        table = live.live_stats_upsert(spark, str(landing), target, checkpoint)
+        found = table.select("gameweek_id", "player_id", "fetch_id", "minutes").collect()
+        return "Window" in table._jdf.queryExecution().executedPlan().toString(), sorted(map(str, map(tuple, found)))
+
+    # A repeated row, an older fetch, and rows without a gameweek or stats.
+    newest, older = (1, 7, 3, "2026-01-02T00:00:00", (90,)), (1, 7, 2, "2026-01-01T00:00:00", (45,))
+    first = load(newest, newest, older, (None, 7, 1, None, (5,)), (None, 7, 2, None, (6,)), (1, 8, 1, None, None))
+    assert first == (False, ["(1, 7, 3, 90)", "(1, 8, 1, None)", "(None, 7, 2, 6)"])
+    second = load(older, (1, 8, 2, "2026-01-01T00:00:00", (10,)))
+    assert second == (True, ["(1, 7, 3, 90)", "(1, 8, 2, 10)", "(None, 7, 2, 6)"])
+
+
 def test_upsert_survives_a_stop_inside_a_batch_write(spark, odd_root, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     _land(pq.read_table(f"{odd_root}/raw_live_elements.parquet"), landing, [0, 1, 2])
